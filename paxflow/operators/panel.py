@@ -72,7 +72,7 @@ def interpolate_linear(df: DataFrame, group_cols: Sequence[str], order_col: str,
     p, q, v, pos = F.col("prev"), F.col("next"), F.col(value_col), F.col("pos")
     line = p["v"] + (q["v"] - p["v"]) * (pos - p["pos"]) / (q["pos"] - p["pos"])
     filled = F.coalesce(v, line, p["v"], q["v"])
-    out = n.withColumn(value_col, filled)
+    out = n
     if status_col:
         out = out.withColumn(
             status_col,
@@ -80,7 +80,7 @@ def interpolate_linear(df: DataFrame, group_cols: Sequence[str], order_col: str,
             .when(p.isNotNull() & q.isNotNull(), "interpolated")
             .when(p.isNotNull() | q.isNotNull(), "edge_filled")
             .otherwise("missing"))
-    return out.drop("pos", "prev", "next")
+    return out.withColumn(value_col, filled).drop("pos", "prev", "next")
 
 
 def fill_edges(df: DataFrame, group_cols: Sequence[str], order_col: str,
@@ -149,3 +149,49 @@ def indicator_panel(feed: DataFrame, clean: DataFrame, airports: DataFrame,
     lo = years.select("lo").scalar()
     hi = years.select("hi").scalar()
     return pivot_indicators(filled_indicators(feed, economies, lo, hi))
+
+
+_STATUS_ORDER = ["observed", "interpolated", "edge_filled", "missing"]
+
+
+def interpolation_audit(feed: DataFrame, clean: DataFrame, airports: DataFrame,
+                        alpha3: DataFrame) -> DataFrame:
+    """How each in-scope (economy, series, year) cell of the panel was filled.
+
+    With repeated feed rows the best status any row has wins (observed, then
+    interpolated, then edge-filled, then missing); ``value`` is the panel value.
+    """
+    economies = countries_in_use(clean, airports, alpha3)
+    years = clean.select(F.min("year").alias("lo"), F.max("year").alias("hi"))
+    filled = filled_indicators(feed, economies, years.select("lo").scalar(),
+                               years.select("hi").scalar(), with_status=True)
+    rank = F.array_position(F.array(*[F.lit(s) for s in _STATUS_ORDER]), F.col("status"))
+    out = filled.groupBy("economy", "series", "year").agg(
+        F.min(rank).alias("r"), F.avg("value").alias("value"))
+    return out.select("economy", "series", "year",
+                      F.element_at(F.array(*[F.lit(s) for s in _STATUS_ORDER]),
+                                   F.col("r").cast("int")).alias("status"),
+                      "value")
+
+
+def indicator_coverage(feed: DataFrame, series: Sequence[str] = INDICATOR_CODES) -> DataFrame:
+    """Per series and feed year: economies with a row, and with a published value."""
+    long = unpivot_indicators(read_indicators(feed, series), row_id=False)
+    out = long.groupBy("series", "year").agg(
+        F.count_distinct("economy").alias("economies"),
+        F.count_distinct(F.when(F.col("value").isNotNull(), F.col("economy")))
+        .alias("with_value"))
+    return out.withColumn("share", F.when(F.col("economies") > 0,
+                                          F.col("with_value") / F.col("economies")))
+
+
+def filled_feed(feed: DataFrame, series: Sequence[str] = INDICATOR_CODES) -> DataFrame:
+    """Every (economy, series, year) of the feed, filled backward then forward.
+
+    Repeated (economy, series) rows are first averaged per year; known values
+    never change and an all-null series stays null.
+    """
+    long = unpivot_indicators(read_indicators(feed, series), row_id=False)
+    averaged = long.groupBy("economy", "series", "year").agg(F.avg("value").alias("value"))
+    return fill_edges(averaged, ["economy", "series"], "year").select(
+        "economy", "series", "year", "value")
