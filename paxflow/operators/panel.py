@@ -188,10 +188,11 @@ def indicator_coverage(feed: DataFrame, series: Sequence[str] = INDICATOR_CODES)
 def filled_feed(feed: DataFrame, series: Sequence[str] = INDICATOR_CODES) -> DataFrame:
     """Every (economy, series, year) of the feed, filled backward then forward.
 
-    Repeated (economy, series) rows are first averaged per year; known values
-    never change and an all-null series stays null.
+    Exact repeats of a feed row count once; other repeated (economy, series)
+    rows are averaged per year. Known values never change and an all-null
+    series stays null.
     """
-    long = unpivot_indicators(read_indicators(feed, series), row_id=False)
+    long = unpivot_indicators(read_indicators(feed, series), row_id=True)
     averaged = long.groupBy("economy", "series", "year").agg(F.avg("value").alias("value"))
     return fill_edges(averaged, ["economy", "series"], "year").select(
         "economy", "series", "year", "value")

@@ -5,7 +5,7 @@ WITH v AS (
 w AS (
   SELECT year, month, usg_apt_id, fg_apt_id, airlineid, total AS current_total,
     row_number() OVER (PARTITION BY year, month, usg_apt_id, fg_apt_id, airlineid
-                       ORDER BY loaded_at DESC, total DESC NULLS LAST, scheduled DESC NULLS LAST) AS rn
+                       ORDER BY loaded_at DESC, total DESC NULLS LAST, scheduled DESC NULLS LAST, data_dte DESC NULLS LAST, usg_apt DESC NULLS LAST, usg_wac DESC NULLS LAST, fg_apt DESC NULLS LAST, fg_wac DESC NULLS LAST, carrier DESC NULLS LAST, carriergroup DESC NULLS LAST, charter DESC NULLS LAST) AS rn
   FROM v),
 a AS (
   SELECT year, month, usg_apt_id, fg_apt_id, airlineid, count(*) AS versions,
