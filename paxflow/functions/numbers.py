@@ -28,7 +28,15 @@ def parse_whole(c: Column | str, to: str = "bigint") -> Column:
     ``'12.0'`` is 12 and ``'1e3'`` is 1000, but a fraction such as ``'2.5'`` or a
     value outside the target type is null, never truncated or wrapped.
     """
-    value = parse_decimal(c)
+    return whole_value(parse_decimal(c), to)
+
+
+def whole_value(value: Column, to: str = "bigint") -> Column:
+    """A parsed DOUBLE narrowed to INT or BIGINT when it is a whole number in range.
+
+    Apply it to a column already holding :func:`parse_decimal`'s result, so the
+    text is matched once per row however often the number is used.
+    """
     limit = _LIMITS[to]
     ok = (value == F.floor(value)) & (value < limit) & (value >= -limit)
     return F.when(ok, value.cast(to))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paxflow.functions import decode_carrier_group, month_start, parse_whole
+from paxflow.functions import decode_carrier_group, month_start
+from paxflow.functions.numbers import parse_decimal, whole_value
 from paxflow.operators.corrections import apply_corrections
 
 _WHOLE = {
@@ -15,26 +16,31 @@ _WHOLE = {
 }
 
 
+def parsed_numbers(raw: DataFrame, columns=tuple(_WHOLE)) -> DataFrame:
+    """Add ``__d_<col>``, the DOUBLE read of each numeric text column.
+
+    The text of each column is matched once, in its own projection, and every
+    later use refers to the parsed column.
+    """
+    return raw.select("*", *[parse_decimal(c).alias(f"__d_{c}") for c in columns])
+
+
 def type_route_months(raw: DataFrame) -> DataFrame:
     """Parse numbers, decode the carrier group and set the month date.
 
     The delivered ``data_dte`` text is ignored: the date is always the first day
     of the parsed (year, month). Codes and ``loaded_at`` pass unchanged.
     """
-    year = parse_whole("year", "int")
-    month = parse_whole("month", "int")
-    cols = {c: parse_whole(c, t) for c, t in _WHOLE.items()}
-    return raw.select(
-        cols["year"].alias("year"), cols["month"].alias("month"),
-        month_start(year, month).alias("data_dte"),
-        cols["usg_apt_id"].alias("usg_apt_id"), F.col("usg_apt"),
-        cols["usg_wac"].alias("usg_wac"), cols["fg_apt_id"].alias("fg_apt_id"),
-        F.col("fg_apt"), cols["fg_wac"].alias("fg_wac"),
-        cols["airlineid"].alias("airlineid"), F.col("carrier"),
+    parsed = parsed_numbers(raw)
+    cols = {c: whole_value(F.col(f"__d_{c}"), t).alias(c) for c, t in _WHOLE.items()}
+    typed = parsed.select(
+        cols["year"], cols["month"], cols["usg_apt_id"], F.col("usg_apt"), cols["usg_wac"],
+        cols["fg_apt_id"], F.col("fg_apt"), cols["fg_wac"], cols["airlineid"], F.col("carrier"),
         decode_carrier_group(F.col("carriergroup")).alias("carriergroup"),
-        cols["scheduled"].alias("scheduled"), cols["charter"].alias("charter"),
-        cols["total"].alias("total"), F.col("loaded_at"),
-    )
+        cols["scheduled"], cols["charter"], cols["total"], F.col("loaded_at"))
+    return typed.select(
+        "year", "month", month_start(F.col("year"), F.col("month")).alias("data_dte"),
+        *[c for c in typed.columns if c not in ("year", "month")])
 
 
 def clean_flights(raw: DataFrame, mapping: DataFrame,

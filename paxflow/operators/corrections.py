@@ -14,50 +14,59 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paxflow.session import checked_broadcast
+from paxflow.session import checked_broadcast, materialize
 
-# Resolve this many chain steps between lineage cuts.
-_STEPS_PER_CHECKPOINT = 16
+def rule_successors(rules: DataFrame) -> DataFrame:
+    """``(from_rule, to_rule)``: the rule that fires next after ``from_rule``.
+
+    That is the earliest later rule whose ``old_code`` equals ``from_rule``'s
+    ``new_code``; rules after which nothing fires have no row.
+    """
+    a, b = rules.alias("a"), rules.alias("b")
+    return (a.join(b, (F.col("b.old_code") == F.col("a.new_code"))
+                   & (F.col("b.rule_no") > F.col("a.rule_no")))
+            .groupBy(F.col("a.rule_no").alias("from_rule"))
+            .agg(F.min("b.rule_no").alias("to_rule")))
 
 
-def correction_chains(fixes: DataFrame) -> DataFrame:
+def correction_chains(fixes: DataFrame, max_unrolled: int = 64) -> DataFrame:
     """Every rule that fires when a code starts at a rule's ``old_code``.
 
     Returns ``(start_code, step, rule_no, old_code, new_code, reason)`` where
-    step 1 is the first rule fired. The walk is an iterative self-join of the
-    small rule table; each step keeps, per start code, the earliest later rule
-    whose ``old_code`` equals the current value, so it stops after at most as
-    many steps as there are rules.
+    step 1 is the first rule fired (the earliest rule for that code). Later
+    steps follow :func:`rule_successors`, one broadcast join per step. Rule
+    numbers strictly increase along a chain, so no chain is longer than the
+    number of rules: up to ``max_unrolled`` rules all steps are planned as one
+    job; beyond that each step is written to the shared folder and the walk
+    stops at the first empty step.
     """
     rules = fixes.select("rule_no", "old_code", "new_code", "reason")
-    first = (rules.groupBy(F.col("old_code").alias("start_code"))
-             .agg(F.min(F.struct("rule_no", "old_code", "new_code", "reason")).alias("r")))
-    frontier = first.select("start_code", F.lit(1).alias("step"), "r.*")
+    succ = F.broadcast(rule_successors(rules))
+    frontier = (rules.groupBy(F.col("old_code").alias("start_code"))
+                .agg(F.min("rule_no").alias("rule_no")).withColumn("step", F.lit(1)))
+    n_rules = fixes.count()
+    unrolled = n_rules <= max_unrolled
     steps = [frontier]
-    for i in range(2, fixes.count() + 2):
-        nxt = (frontier.alias("f")
-               .join(rules.alias("n"),
-                     (F.col("n.old_code") == F.col("f.new_code"))
-                     & (F.col("n.rule_no") > F.col("f.rule_no")))
-               .groupBy("f.start_code")
-               .agg(F.min(F.struct("n.rule_no", "n.old_code", "n.new_code", "n.reason"))
-                    .alias("r"))
-               .select("start_code", F.lit(i).alias("step"), "r.*"))
-        if i % _STEPS_PER_CHECKPOINT == 0:
-            nxt = nxt.checkpoint()
-        if nxt.isEmpty():
-            break
+    for _ in range(2, n_rules + 1):
+        nxt = (frontier.join(succ, frontier["rule_no"] == succ["from_rule"])
+               .select("start_code", F.col("to_rule").alias("rule_no"),
+                       (F.col("step") + 1).alias("step")))
+        if not unrolled:
+            nxt = materialize(nxt, "correction-step")
+            if nxt.isEmpty():
+                break
         steps.append(nxt)
         frontier = nxt
-    out = steps[0]
+    walk = steps[0]
     for s in steps[1:]:
-        out = out.unionByName(s)
-    return out
+        walk = walk.unionByName(s)
+    return walk.join(F.broadcast(rules), "rule_no").select(
+        "start_code", "step", "rule_no", "old_code", "new_code", "reason")
 
 
-def correction_mapping(fixes: DataFrame) -> DataFrame:
+def correction_mapping(fixes: DataFrame, chains: DataFrame | None = None) -> DataFrame:
     """Final code for each rule's ``old_code``: ``(old_code, final_code, rules_fired)``."""
-    chains = correction_chains(fixes)
+    chains = correction_chains(fixes) if chains is None else chains
     return (chains.groupBy(F.col("start_code").alias("old_code"))
             .agg(F.max_by("new_code", "step").alias("final_code"),
                  F.count(F.lit(1)).cast("int").alias("rules_fired")))
@@ -84,14 +93,15 @@ def apply_corrections(df: DataFrame, mapping: DataFrame,
 
 
 def correction_audit(raw: DataFrame, fixes: DataFrame,
-                     columns: Sequence[str] = ("usg_apt", "fg_apt")) -> DataFrame:
+                     columns: Sequence[str] = ("usg_apt", "fg_apt"),
+                     chains: DataFrame | None = None) -> DataFrame:
     """Rows each rule rewrote in each code column, with the rule's reason.
 
     Raw codes are counted per (column, code) first, so only one small row per
     distinct retired code reaches the join with the chains; (rule, column)
     pairs that never fired are absent.
     """
-    chains = correction_chains(fixes)
+    chains = correction_chains(fixes) if chains is None else chains
     starts = chains.select("start_code").distinct()
     stack = ", ".join(f"'{c}', {c}" for c in columns)
     codes = raw.selectExpr(f"stack({len(columns)}, {stack}) as (column_name, code)")

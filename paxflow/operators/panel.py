@@ -145,12 +145,16 @@ def indicator_panel(feed: DataFrame, clean: DataFrame, airports: DataFrame,
                     alpha3: DataFrame) -> DataFrame:
     """Gap-filled (economy, year) panel for the countries and years the facts use."""
     economies = countries_in_use(clean, airports, alpha3)
-    years = clean.select(F.min("year").alias("lo"), F.max("year").alias("hi"))
-    lo = years.select("lo").scalar()
-    hi = years.select("hi").scalar()
+    lo, hi = year_bounds(clean)
     return pivot_indicators(filled_indicators(feed, economies, lo, hi))
 
 
+def year_bounds(clean: DataFrame) -> tuple[Column, Column]:
+    """First and last fact year, from one aggregation, as literal columns."""
+    lo, hi = clean.agg(F.min("year"), F.max("year")).first()
+    return F.lit(lo), F.lit(hi)
+
+
 _STATUS_ORDER = ["observed", "interpolated", "edge_filled", "missing"]
 
 
@@ -162,9 +166,8 @@ def interpolation_audit(feed: DataFrame, clean: DataFrame, airports: DataFrame,
     interpolated, then edge-filled, then missing); ``value`` is the panel value.
     """
     economies = countries_in_use(clean, airports, alpha3)
-    years = clean.select(F.min("year").alias("lo"), F.max("year").alias("hi"))
-    filled = filled_indicators(feed, economies, years.select("lo").scalar(),
-                               years.select("hi").scalar(), with_status=True)
+    lo, hi = year_bounds(clean)
+    filled = filled_indicators(feed, economies, lo, hi, with_status=True)
     rank = F.array_position(F.array(*[F.lit(s) for s in _STATUS_ORDER]), F.col("status"))
     out = filled.groupBy("economy", "series", "year").agg(
         F.min(rank).alias("r"), F.avg("value").alias("value"))

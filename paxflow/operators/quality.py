@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paxflow.functions import parse_whole, passengers_sum
+from paxflow.functions import passengers_sum
+from paxflow.functions.numbers import whole_value
+from paxflow.operators.cleaning import parsed_numbers
 from paxflow.operators.current import version_order
 from paxflow.operators.traffic import by_role, non_null, safe_ratio
 from paxflow.schemas import CLEAN_COLUMNS, RAW_TEXT_COLUMNS, ROUTE_MONTH_KEY
@@ -13,34 +15,42 @@ from paxflow.schemas import CLEAN_COLUMNS, RAW_TEXT_COLUMNS, ROUTE_MONTH_KEY
 CODE_PATTERN = r"^[A-Z0-9]{3}$"
 
 
-def row_problems(raw: DataFrame, first_year: int = 1990, last_year: int = 2024) -> F.Column:
-    """Sorted, distinct reasons a raw row fails validation (empty when it passes)."""
-    year = parse_whole("year", "int")
-    month = parse_whole("month", "int")
-    counts = [parse_whole(c) for c in ("scheduled", "charter", "total")]
-    s, c, t = counts
+def row_problems(raw: DataFrame, first_year: int = 1990, last_year: int = 2024) -> DataFrame:
+    """``raw`` plus ``reasons``: the sorted, distinct checks a row fails.
+
+    Numbers are read by the same rule as the cleaning step, each text column
+    once, in a projection of its own.
+    """
+    parsed = parsed_numbers(raw, ("year", "month", "scheduled", "charter", "total"))
+    year = whole_value(F.col("__d_year"), "int")
+    month = whole_value(F.col("__d_month"), "int")
+    s, c, t = [whole_value(F.col(f"__d_{x}")) for x in ("scheduled", "charter", "total")]
+    typed = parsed.select(*raw.columns, year.alias("__y"), month.alias("__m"),
+                          s.alias("__s"), c.alias("__c"), t.alias("__t"))
+    y, m, s, c, t = [F.col(x) for x in ("__y", "__m", "__s", "__c", "__t")]
     bad_count = F.lit(False)
-    for v in counts:
+    for v in (s, c, t):
         bad_count = bad_count | v.isNull() | (v < 0)
 
     def bad_code(col):
         return ~F.coalesce(F.col(col).rlike(CODE_PATTERN), F.lit(False))
 
     checks = [
-        ("bad_year", year.isNull() | ~year.between(first_year, last_year)),
-        ("bad_month", month.isNull() | ~month.between(1, 12)),
+        ("bad_year", y.isNull() | ~y.between(first_year, last_year)),
+        ("bad_month", m.isNull() | ~m.between(1, 12)),
         ("bad_count", bad_count),
         ("bad_code", bad_code("usg_apt") | bad_code("fg_apt")),
         ("bad_group", ~F.coalesce(F.col("carriergroup").isin("0", "1"), F.lit(False))),
         ("total_mismatch", s.isNotNull() & c.isNotNull() & t.isNotNull() & (s + c != t)),
     ]
     flags = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])
-    return F.array_sort(F.array_distinct(F.array_compact(flags)))
+    return typed.select(*raw.columns,
+                        F.array_sort(F.array_distinct(F.array_compact(flags))).alias("reasons"))
 
 
 def validate(raw: DataFrame) -> DataFrame:
     """Raw rows plus their ``reasons``; an empty array means the row passes."""
-    return raw.withColumn("reasons", row_problems(raw))
+    return row_problems(raw)
 
 
 def quarantine_bad_rows(raw: DataFrame) -> DataFrame:

@@ -19,9 +19,33 @@ from paxflow.sources.readers import read_route_months, read_table, table_path
 
 
 class FlightData:
-    """The route tables of ``data_dir`` and everything derived from them."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
+    """The route tables of ``data_dir`` and everything derived from them.
+
+    ``FlightData(spark, data_dir)`` returns one shared instance per session and
+    folder, so the small derived tables (correction chains, dimensions, the
+    indicator panel) are built once and reused by every query on that folder.
+    Use :meth:`fresh` for an instance that shares nothing, e.g. after the
+    folder's tables were replaced.
+    """
+
+    _shared: dict[tuple[str, str], "FlightData"] = {}
+
+    def __new__(cls, spark: SparkSession, data_dir: str):
+        key = (spark.sparkContext.applicationId, data_dir)
+        inst = cls._shared.get(key)
+        if inst is None:
+            inst = super().__new__(cls)
+            inst._init(spark, data_dir)
+            cls._shared[key] = inst
+        return inst
+
+    @classmethod
+    def fresh(cls, spark: SparkSession, data_dir: str) -> "FlightData":
+        inst = super().__new__(cls)
+        inst._init(spark, data_dir)
+        return inst
+
+    def _init(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.data_dir = data_dir
 
@@ -55,14 +79,19 @@ class FlightData:
         return self.table("fuel_prices")
 
     # -- dimensions ----------------------------------------------------------
+    @cached_property
+    def chains(self) -> DataFrame:
+        """Rules fired per starting code, written once to the shared folder."""
+        return materialize(corrections.correction_chains(self.fixes), "code-chains")
+
     @cached_property
     def mapping(self) -> DataFrame:
-        """Final code per retired code, written once to the shared folder."""
-        return materialize(corrections.correction_mapping(self.fixes), "code-mapping")
+        """Final code per retired code (small; kept in executor memory)."""
+        return corrections.correction_mapping(self.fixes, self.chains).cache()
 
     @cached_property
     def mapping_rows(self) -> int:
-        return self.mapping.count()
+        return self.chains.select("start_code").distinct().count()
 
     @cached_property
     def airports(self) -> DataFrame:

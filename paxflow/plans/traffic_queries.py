@@ -46,7 +46,7 @@ def enriched_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows each correction rule rewrote per airport column, with its reason."""
     data = FlightData(spark, data_dir)
-    return audit_corrections(data.raw, data.fixes)
+    return audit_corrections(data.raw, data.fixes, chains=data.chains)
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,3 +202,9 @@ def recovery_vs_trend(spark: SparkSession, data_dir: str, span=(2023, 2024)) ->
     """Actual passengers over a span as a share of the pre-pandemic trend."""
     return forecast.recovery_vs_trend(forecast_deviation(spark, data_dir), ["fg_continent"],
                                       span)
+
+
+def enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the enriched table partitioned by year, print its preview, return it."""
+    from paxflow.plans.jobs import enrich as write_enriched_table
+    return write_enriched_table(spark, data_dir)
