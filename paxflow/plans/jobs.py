@@ -101,8 +101,8 @@ def _committed_mark(spark: SparkSession, state_path: str):
     return marks.agg(F.max("loaded_at")).first()[0]
 
 
-def refresh_enriched(data: FlightData, landed: DataFrame, target_path: str,
-                     state_path: str) -> dict:
+def refresh_years(data: FlightData, landed: DataFrame, target_path: str,
+                  state_path: str) -> dict:
     """Bring the enriched table at ``target_path`` up to date with ``landed``.
 
     Rows landed after the committed high-water mark (in ``state_path``) are
@@ -128,3 +128,21 @@ def refresh_enriched(data: FlightData, landed: DataFrame, target_path: str,
     spark.createDataFrame([(newest,)], "loaded_at timestamp_ntz").write.mode("append") \
         .parquet(state_path)
     return {"mark": newest, "years": sorted(r[0] for r in touched.collect())}
+
+
+def refresh_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh a new enriched table from the landed extract of ``data_dir`` and
+    return the stored table.
+
+    The first run over an empty target finds every landed row new, so the
+    result is the enriched table over the current version of each
+    route-month. Later runs with the same target and state folders pick up
+    only rows landed since.
+    """
+    data = FlightData(spark, data_dir)
+    target = new_work_dir(spark, "refreshed")
+    done = refresh_years(data, data.raw, target, f"{target}-state")
+    columns = data.enriched.columns
+    if not done["years"]:
+        return spark.createDataFrame([], data.enriched.schema).select(*columns)
+    return spark.read.parquet(target).select(*columns)
