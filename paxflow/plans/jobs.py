@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paxflow.operators import current
 from paxflow.plans.data import FlightData
-from paxflow.schemas import RAW_ROUTE_MONTHS
+from paxflow.schemas import ENRICHED_COLUMNS, RAW_ROUTE_MONTHS
 from paxflow.session import new_work_dir
 from paxflow.sources.readers import read_flight_extracts, read_route_months, table_path
 from paxflow.sources.sinks import replace_partitions, write_table
@@ -142,7 +142,6 @@ def refresh_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     data = FlightData(spark, data_dir)
     target = new_work_dir(spark, "refreshed")
     done = refresh_years(data, data.raw, target, f"{target}-state")
-    columns = data.enriched.columns
     if not done["years"]:
-        return spark.createDataFrame([], data.enriched.schema).select(*columns)
-    return spark.read.parquet(target).select(*columns)
+        return data.enriched_from(data.clean.limit(0)).select(*ENRICHED_COLUMNS)
+    return spark.read.parquet(target).select(*ENRICHED_COLUMNS)

@@ -15,16 +15,24 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent
 SHARED = "enriched_routes"
 
+# Streaming queries whose kept table must equal a batch query's result.
+SAME_AS_BATCH = {
+    "stream_ingest_extracts": "ingest_extracts",
+    "stream_quarantine": "quarantine_bad_rows",
+    "stream_current_route_months": "current_route_months",
+}
+
 
 def reference_names() -> list[str]:
     """Names of the queries that have reference SQL."""
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != SHARED)
+    own = [p.stem for p in SQL_DIR.glob("*.sql") if p.stem != SHARED]
+    return sorted(own + list(SAME_AS_BATCH))
 
 
 def reference_statement(name: str) -> str:
     """One complete DuckDB statement returning the rows of query ``name``."""
     shared = (SQL_DIR / f"{SHARED}.sql").read_text().strip()
-    body = (SQL_DIR / f"{name}.sql").read_text().strip()
+    body = (SQL_DIR / f"{SAME_AS_BATCH.get(name, name)}.sql").read_text().strip()
     return f"WITH RECURSIVE\n{shared},\nquery_result AS (\n{body}\n)\nSELECT * FROM query_result"
 
 
