@@ -29,32 +29,32 @@ def rule_successors(rules: DataFrame) -> DataFrame:
             .agg(F.min("b.rule_no").alias("to_rule")))
 
 
-def correction_chains(fixes: DataFrame, max_unrolled: int = 64) -> DataFrame:
+def correction_chains(fixes: DataFrame) -> DataFrame:
     """Every rule that fires when a code starts at a rule's ``old_code``.
 
     Returns ``(start_code, step, rule_no, old_code, new_code, reason)`` where
     step 1 is the first rule fired (the earliest rule for that code). Later
-    steps follow :func:`rule_successors`, one broadcast join per step. Rule
-    numbers strictly increase along a chain, so no chain is longer than the
-    number of rules: up to ``max_unrolled`` rules all steps are planned as one
-    job; beyond that each step is written to the shared folder and the walk
-    stops at the first empty step.
+    steps follow :func:`rule_successors`, one broadcast join per step. Each
+    step is written to the shared folder, so the next step's plan is a single
+    join over a small file, and the walk stops at the first empty step. Rule
+    numbers strictly increase along a chain, so the walk takes at most as many
+    steps as the longest chain.
     """
     rules = fixes.select("rule_no", "old_code", "new_code", "reason")
-    succ = F.broadcast(rule_successors(rules))
-    frontier = (rules.groupBy(F.col("old_code").alias("start_code"))
-                .agg(F.min("rule_no").alias("rule_no")).withColumn("step", F.lit(1)))
-    n_rules = fixes.count()
-    unrolled = n_rules <= max_unrolled
+    succ = F.broadcast(materialize(rule_successors(rules), "rule-successors"))
+    frontier = materialize(
+        rules.groupBy(F.col("old_code").alias("start_code"))
+        .agg(F.min("rule_no").alias("rule_no")).withColumn("step", F.lit(1)),
+        "correction-step")
     steps = [frontier]
-    for _ in range(2, n_rules + 1):
-        nxt = (frontier.join(succ, frontier["rule_no"] == succ["from_rule"])
-               .select("start_code", F.col("to_rule").alias("rule_no"),
-                       (F.col("step") + 1).alias("step")))
-        if not unrolled:
-            nxt = materialize(nxt, "correction-step")
-            if nxt.isEmpty():
-                break
+    while True:
+        nxt = materialize(
+            frontier.join(succ, frontier["rule_no"] == succ["from_rule"])
+            .select("start_code", F.col("to_rule").alias("rule_no"),
+                    (F.col("step") + 1).alias("step")),
+            "correction-step")
+        if nxt.isEmpty():
+            break
         steps.append(nxt)
         frontier = nxt
     walk = steps[0]

@@ -115,8 +115,19 @@ class FlightData:
 
     @cached_property
     def clean(self) -> DataFrame:
-        """Typed, corrected facts; one row per raw row."""
-        return self.clean_from(self.raw)
+        """Typed, corrected facts; one row per raw row.
+
+        Written once to the shared folder, so every query reads typed columns
+        (with filters and column pruning pushed into the scan) instead of
+        parsing the text again. A scan with fewer splits than the cluster has
+        cores, such as one large file, is spread first so the parsing runs on
+        all cores; a scan of many files is written as it is read.
+        """
+        raw = self.raw
+        cores = self.spark.sparkContext.defaultParallelism
+        if raw.rdd.getNumPartitions() < cores:
+            raw = raw.repartition(cores)
+        return materialize(self.clean_from(raw), "clean-flights")
 
     def panel_for(self, clean: DataFrame) -> DataFrame:
         """Indicator panel scoped to ``clean``, written once to the shared folder."""

@@ -143,5 +143,5 @@ def refresh_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     target = new_work_dir(spark, "refreshed")
     done = refresh_years(data, data.raw, target, f"{target}-state")
     if not done["years"]:
-        return data.enriched_from(data.clean.limit(0)).select(*ENRICHED_COLUMNS)
+        return data.enriched_from(data.clean_from(data.raw).limit(0)).select(*ENRICHED_COLUMNS)
     return spark.read.parquet(target).select(*ENRICHED_COLUMNS)
