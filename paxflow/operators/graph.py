@@ -97,30 +97,50 @@ def pagerank(pairs: DataFrame, damping: float = 0.85, rel_tol: float = 1e-7,
     return ranks.withColumn("position", F.row_number().over(order).cast("int"))
 
 
-def connected_components(pairs: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """``(airport, component, size)``: component is its smallest member code.
-
-    Min-label propagation: each round every node takes the smallest label among
-    itself and its neighbours, until no label changes; rounds are bounded by
-    the network's diameter.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for all nodes of the edges ``(a, b)``; a component is
+    named for its smallest node.
+
+    Alternates two steps until the edges stop changing. The large star links
+    every node's larger neighbours to its smallest neighbour; the small star does
+    so with its smaller neighbours. Together they shorten all paths at once, so
+    the steps needed grow with the logarithm of the longest path. The smallest
+    neighbours are found by a combining aggregation and written before the join,
+    which lets Spark split a node with very many edges over several tasks. An
+    edge with a null end or equal ends links nothing.
     """
-    edges = materialize(directed(pairs).select("src", "dst"), "component-edges")
-    labels = nodes_of(pairs).select("airport", F.col("airport").alias("label"))
-    for _ in range(max_iter):
-        offers = (edges.join(labels, edges["src"] == labels["airport"])
-                  .select(F.col("dst").alias("airport"), F.col("label").alias("offer")))
-        best = offers.groupBy("airport").agg(F.min("offer").alias("offer"))
-        nxt = (labels.join(best, "airport", "left")
-               .select("airport", F.least("label", F.coalesce("offer", "label")).alias("label"))
-               .checkpoint())
-        changed = (nxt.join(labels.withColumnRenamed("label", "old"), "airport")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = nxt
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        "airport", F.col("label").alias("component"), "size")
+    def linked(rows: DataFrame, large: bool) -> DataFrame:
+        if large:
+            rows = rows.unionByName(rows.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = materialize(rows.groupBy("a").agg(F.least("a", F.min("b")).alias("least")), "smallest-neighbours")
+        joined = rows.join(least, "a")
+        if large:
+            out = joined.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("least").alias("b"))
+        else:
+            out = (joined.where(F.col("b") != F.col("least"))
+                   .select(F.col("b").alias("a"), F.col("least").alias("b"))
+                   .unionByName(least.select("a", F.col("least").alias("b"))))
+        return materialize(out.distinct(), "stars")
+
+    def state(rows: DataFrame) -> tuple:
+        return tuple(rows.agg(F.count("a"), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+    stars = materialize(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                        .distinct(), "edges")
+    before, now = None, state(stars)
+    while now != before and now[0]:
+        stars = linked(linked(stars, large=True), large=False)
+        before, now = now, state(stars)
+    roots = stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+
+
+def connected_components(pairs: DataFrame) -> DataFrame:
+    """``(airport, component, size)``: component is its smallest member code."""
+    labels = materialize(component_labels(pairs.select("a", "b")), "components")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.withColumnRenamed("node", "airport").join(sizes, "component").select(
+        "airport", "component", "size")
 
 
 def label_communities(pairs: DataFrame, max_iter: int = 20) -> DataFrame:
