@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,7 +31,8 @@ def map_texts(rows: DataFrame, schema: str, make: Callable[[], Callable]) -> Dat
 
     def as_batch(columns) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array(c, f.type) for c, f in zip(columns, target, strict=True)], schema=target)
+            [c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, f.type)
+             for c, f in zip(columns, target, strict=True)], schema=target)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
@@ -56,3 +57,27 @@ def map_texts(rows: DataFrame, schema: str, make: Callable[[], Callable]) -> Dat
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """The two columns that most operators read."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+
+def text_function(schema: str, make: Callable[[], Callable]) -> Callable[[Column], Column]:
+    """A column function from texts to structs, for use inside a projection.
+
+    ``make()`` runs once per task and returns a function from a list of UTF-8
+    texts (null as empty) to one tuple of ``schema`` values per text. The other
+    columns of the row stay in Spark.
+    """
+    target = pa.struct(list(to_arrow_schema(StructType.fromDDL(schema))))
+
+    @F.arrow_udf(StructType.fromDDL(schema))
+    def apply(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        work = make()
+        names = [f.name for f in target]
+        for part in parts:
+            out = []
+            step = max(1, min(len(part), PART_BYTES // max(1, part.nbytes // max(1, len(part)))))
+            for at in range(0, len(part), step):
+                texts = [encode(t) for t in part.slice(at, step).to_pylist()]
+                for piece in chunks([len(t) for t in texts], PART_BYTES):
+                    out += work(texts[piece])
+            yield pa.array([dict(zip(names, row, strict=True)) for row in out], target)
+    return lambda text: apply(text.cast("string"))

@@ -12,14 +12,15 @@ model with word ends, whose added tokens are recognised inside texts.
 
 from __future__ import annotations
 
-import hashlib
 import heapq
 import json
 import os
 import unicodedata
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
@@ -27,7 +28,9 @@ from paxflow.llm.batches import keyed_texts, map_texts
 
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 NEVER = 2**62
-MEMO_PIECES = 250_000
+MEMO_ENTRIES = 200_000
+LONG_WORD = 60
+END = "\x00"
 
 
 def byte_letters() -> list[str]:
@@ -37,6 +40,25 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
 
 
+class Memo:
+    """A bounded memory of two generations: when the newer one is full it becomes
+    the older one, and entries still in use move on."""
+
+    def __init__(self, limit: int):
+        self.limit = limit
+        self.new: dict = {}
+        self.old: dict = {}
+
+    def missing(self, keys: set) -> set:
+        """Bring all known keys into the newer generation; return the others."""
+        if len(self.new) > self.limit:
+            self.old, self.new = self.new, {}
+        unseen = keys - self.new.keys()
+        known = unseen & self.old.keys()
+        self.new.update((k, self.old[k]) for k in known)
+        return unseen - known
+
+
 class WordBpe:
     """A vocabulary with its merge order. Inside, tokens are numbered by the time
     at which they come to exist: single symbols first, then one per merge."""
@@ -51,7 +73,7 @@ class WordBpe:
         self.single = len(symbols)
         self.names = symbols + [a + b for a, b in merges]
         self.number = {name: i for i, name in enumerate(self.names)}
-        self.ids = [model["vocab"][name] for name in self.names]
+        self.ids = np.array([model["vocab"][name] for name in self.names], np.int32)
         self.left = np.arange(len(self.names))
         self.right = np.arange(len(self.names))
         self.left[self.single:] = [self.number[a] for a, _ in merges]
@@ -59,22 +81,29 @@ class WordBpe:
         pairs = self.left[self.single:] * len(self.names) + self.right[self.single:]
         order = np.argsort(pairs, kind="stable")
         self.pairs, self.made = pairs[order], order + self.single
-        self.merge_of = dict(zip(self.pairs.tolist(), self.made.tolist(), strict=True))
         made = np.arange(self.single, len(self.names))
+        self.width = len(self.names)
         if not self.apart(self.left[made], self.right[made], made).all():
             raise ValueError("the vocabulary holds entries that its merges never make")
-        self.reach: dict[str, int] = {}
-        for name in self.names:
-            plain = name.removesuffix(self.suffix)
-            self.reach[plain[:2]] = max(len(plain), self.reach.get(plain[:2], 1))
-        self.added = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.longest = ahocorasick.Automaton()
+        for i, name in enumerate(self.names):
+            word = name.removesuffix(self.suffix)
+            self.longest.add_word(word + END * (word != name), (i, len(word) + (word != name)))
+        self.longest.make_automaton()
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.added = {name: np.int32(len(self.names) + i).tobytes() for i, name in enumerate(special)}
         self.added_split = regex.compile(
-            "(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")"
-        ) if self.added else None
-        self.letter_of = {i: c for i, c in enumerate(self.letters)}
-        self.id_text = [str(i) for i in self.ids]
-        self.memo: tuple[dict[bytes, str], dict[bytes, str]] = ({}, {})
-        self.older: tuple[dict[bytes, str], dict[bytes, str]] = ({}, {})
+            "(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")")
+        self.ids = np.concatenate((self.ids, np.array([*special.values()], np.int32)))
+        self.names += special
+        self.letter_of = dict(enumerate(self.letters))
+        self.pieces, self.words = Memo(MEMO_ENTRIES), Memo(MEMO_ENTRIES)
+
+    def merge_of(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The token that neighbours ``a[i]``, ``b[i]`` merge into, or NEVER."""
+        key = a * self.width + b
+        spot = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+        return np.where(self.pairs[spot] == key, self.made[spot], NEVER)
 
     def apart(self, a: np.ndarray, b: np.ndarray, end: np.ndarray | None = None) -> np.ndarray:
         """Whether neighbours ``a[i]``, ``b[i]`` are never joined by a merge made
@@ -88,9 +117,7 @@ class WordBpe:
         at = np.arange(len(a))
         end = np.full(len(a), NEVER) if end is None else end.astype(np.int64)
         while len(at):
-            key = a * len(self.names) + b
-            spot = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
-            joined = (self.pairs[spot] == key) & (self.made[spot] < end)
+            joined = self.merge_of(a, b) < end
             good[at[joined]] = False
             more = ~joined & (np.maximum(a, b) >= self.single)
             at, a, b = at[more], a[more], b[more]
@@ -99,49 +126,67 @@ class WordBpe:
             a, b = np.where(first, self.right[a], a), np.where(first, b, self.left[b])
         return good
 
-    def guess(self, word: str) -> list[int]:
-        """Greedy longest match from the left."""
-        out, at, n = [], 0, len(word)
-        number, reach = self.number, self.reach
-        while at < n:
-            far = at + reach.get(word[at:at + 2], 1)
-            if far >= n:
-                last = number.get(word[at:] + self.suffix)
-                if last is not None:
-                    out.append(last)
-                    break
-                far = n - 1
-            while (token := number.get(word[at:far])) is None:
-                far -= 1
-            out.append(token)
-            at = far
-        return out
-
-    def merge(self, word: str) -> list[int]:
-        """The exact encoding: always apply the earliest merge, leftmost first."""
-        token = [self.number[c] for c in word[:-1]] + [self.number[word[-1] + self.suffix]]
-        if len(token) > 60:
-            return self.merge_long(token)
-        width, merge_of = len(self.names), self.merge_of
-        made = [merge_of.get(a * width + b, NEVER) for a, b in zip(token, token[1:])]
-        while made and (first := min(made)) != NEVER:
-            i = made.index(first)
-            token[i:i + 2] = [first]
-            del made[i]
-            if i:
-                made[i - 1] = merge_of.get(token[i - 1] * width + first, NEVER)
-            if i < len(made):
-                made[i] = merge_of.get(first * width + token[i + 1], NEVER)
-        return token
-
-    def merge_long(self, token: list[int]) -> list[int]:
-        """As :meth:`merge`, with a queue of merges, for words of any length."""
+    def guess(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Greedy longest matches of all words: the tokens in one array, where
+        each word's tokens begin, and which words the guess does not fit."""
+        found = list(self.longest.iter_long(END.join([*words, ""])))
+        last = np.fromiter((f[0] for f in found), np.int64, len(found)) + 1
+        token = np.fromiter((f[1][0] for f in found), np.int64, len(found))
+        size = np.fromiter((f[1][1] for f in found), np.int64, len(found))
+        border = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        first = np.concatenate(([0], np.searchsorted(last, border, "right")))
+        # A gap before a token, or a word whose end no token covers.
+        gaps = last - size != np.concatenate(([0], last[:-1]))
+        wrong = np.zeros(len(words), bool)
+        wrong[np.searchsorted(border, last[gaps], "left")] = True
+        wrong |= ~np.isin(border, last)
+        owner = np.searchsorted(border, last, "left")
+        inside = np.flatnonzero(owner[1:] == owner[:-1])
+        wrong[owner[inside[~self.apart(token[inside], token[inside + 1])]]] = True
+        return token, first, np.flatnonzero(wrong)
+
+    def symbols(self, word: str) -> list[int]:
+        return [self.number[c] for c in word[:-1]] + [self.number[word[-1] + self.suffix]]
+
+    def merge(self, words: list[str]) -> list[np.ndarray]:
+        """The exact encoding of words of similar length: always apply the
+        earliest merge, leftmost first, to all words at once."""
+        rows = [self.symbols(w) for w in words]
+        size = np.array([len(r) for r in rows])
+        token = np.zeros((len(rows), size.max() + 1), np.int64)
+        inside = np.arange(token.shape[1]) < size[:, None]
+        token[inside] = np.concatenate(rows)
+        made = np.where(inside[:, 1:], self.merge_of(token[:, :-1], token[:, 1:]), NEVER)
+        column = np.arange(token.shape[1])
+        live = np.arange(len(rows))
+        while len(live):
+            at = made[live].argmin(1)
+            best = made[live, at]
+            more = best != NEVER
+            live, at, best = live[more], at[more], best[more]
+            step = column + (column > at[:, None])
+            part = np.take_along_axis(token[live], np.minimum(step, column[-1]), 1)
+            ranks = np.take_along_axis(made[live], np.minimum(step[:, :-1], column[-2]), 1)
+            ranks[:, -1] = NEVER
+            i = np.arange(len(live))
+            part[i, at] = best
+            size[live] -= 1
+            after = at + 1 < size[live]
+            ranks[i, at] = np.where(after, self.merge_of(best, part[i, np.minimum(at + 1, column[-1])]), NEVER)
+            before = at > 0
+            ranks[i[before], at[before] - 1] = self.merge_of(part[i[before], at[before] - 1], best[before])
+            token[live], made[live] = part, ranks
+        return [row[:n] for row, n in zip(token, size, strict=True)]
+
+    def merge_long(self, word: str) -> np.ndarray:
+        """As :meth:`merge`, with a queue of merges, for one word of any length."""
+        token = self.symbols(word)
         after, before = list(range(1, len(token) + 1)), list(range(-1, len(token) - 1))
-        width = len(self.names)
+        merge_of = self.merge_table()
 
         def offer(i: int) -> None:
             if i >= 0 and after[i] < len(token):
-                made = self.merge_of.get(token[i] * width + token[after[i]])
+                made = merge_of.get(token[i] * self.width + token[after[i]])
                 if made is not None:
                     heapq.heappush(queue, (made, i, token[i], token[after[i]]))
 
@@ -158,65 +203,60 @@ class WordBpe:
                 before[after[j]] = i
             offer(before[i])
             offer(i)
-        return [t for t in token if t >= 0]
-
-    def words(self, piece: str) -> list[str | int]:
-        """The words of a blank-free piece of text as vocabulary letters; added
-        tokens appear as their id."""
-        out: list[str | int] = []
-        for part in self.added_split.split(piece) if self.added_split else [piece]:
-            if part in self.added:
-                out.append(self.added[part])
-            elif part:
-                # Lower-casing is per letter: a final sigma is no special case.
-                plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                found = [plain] if plain.isalpha() else WORD.findall(plain)
-                out += found if plain.isascii() and plain.isprintable() else [
-                    w.encode("utf-8", "replace").decode("latin-1").translate(self.letter_of)
-                    for w in found]
-        return out
-
-    def learn(self, pieces: set[bytes]) -> None:
+        return np.array([t for t in token if t >= 0])
+
+    @lru_cache(maxsize=1)
+    def merge_table(self) -> dict[int, int]:
+        return dict(zip(self.pairs.tolist(), self.made.tolist(), strict=True))
+
+    def learn_words(self, words: list[str]) -> None:
+        """Encode words by guessing, testing, and merging where the test fails."""
+        letters = [w if w.isascii() and w.isprintable() else
+                   w.encode("utf-8", "replace").decode("latin-1").translate(self.letter_of) for w in words]
+        token, first, wrong = self.guess(letters)
+        flat, bounds = token.astype(np.int32).tobytes(), (4 * first).tolist()
+        self.words.new.update(zip(words, [flat[a:b] for a, b in zip(bounds, bounds[1:])], strict=True))
+        wrong = sorted(wrong.tolist(), key=lambda i: len(letters[i]))
+        short = [i for i in wrong if len(letters[i]) <= LONG_WORD]
+        exact = [self.merge_long(letters[i]) for i in wrong[len(short):]]
+        merged = [t for at in range(0, len(short), 4096)
+                  for t in self.merge([letters[i] for i in short[at:at + 4096]])]
+        for i, tokens in zip(wrong, merged + exact, strict=True):
+            self.words.new[words[i]] = tokens.astype(np.int32).tobytes()
+
+    def cut(self, pieces: list[bytes]) -> list[list[str]]:
+        """The words of blank-free pieces of text, normalised."""
+        # Lower-casing is per letter: a final sigma is no special case.
+        plain = unicodedata.normalize("NFC", b"\n".join(pieces).decode("utf-8", "replace"))
+        return [[p] if p.isalpha() else WORD.findall(p)
+                for p in plain.replace("Σ", "σ").lower().split("\n")]
+
+    def learn(self, pieces: list[bytes]) -> None:
         """Encode unseen pieces of text in one go and remember them."""
-        cut = {p: self.words(p.decode("utf-8", "replace")) for p in pieces}
-        if not pieces:
-            return
-        fresh = sorted({w for ws in cut.values() for w in ws if isinstance(w, str)})
-        tokens = [self.guess(w) for w in fresh]
-        flat = np.fromiter((t for ts in tokens for t in ts), np.int64)
-        owner = np.repeat(np.arange(len(tokens)), [len(ts) for ts in tokens])
-        inside = np.flatnonzero(owner[1:] == owner[:-1])
-        failed = owner[inside[~self.apart(flat[inside], flat[inside + 1])]]
-        for i in np.unique(failed).tolist():
-            tokens[i] = self.merge(fresh[i])
-        found = {w: (" ".join([self.id_text[t] for t in ts]), " ".join([self.names[t] for t in ts]))
-                 for w, ts in zip(fresh, tokens, strict=True)}
-        found |= {i: (str(i), name) for name, i in self.added.items()}
-        for piece, ws in cut.items():
-            for memo, side in zip(self.memo, (0, 1), strict=True):
-                memo[piece] = " ".join([found[w][side] for w in ws])
-
-    def encode(self, texts: list[bytes]) -> list[tuple[str, str]]:
-        """Per text: its ids joined by a space, and the decoded text.
-
-        Pieces met before come from a memo of two generations: when the newer
-        one is full it becomes the older one, and pieces still in use move on.
-        """
+        special = [p for p in pieces if b"<|" in p and self.added_split.search(p.decode("utf-8", "replace"))]
+        parts = {p: [x for x in self.added_split.split(p.decode("utf-8", "replace")) if x] for p in special}
+        inner = sorted({x.encode() for found in parts.values() for x in found if x not in self.added})
+        plain = sorted(set(pieces) - parts.keys()) + inner
+        cut = dict(zip(plain, self.cut(plain), strict=True)) if plain else {}
+        fresh = self.words.missing({w for words in cut.values() for w in words})
+        if fresh:
+            self.learn_words(sorted(fresh))
+        known = self.words.new
+        self.pieces.new.update((piece, b"".join([known[w] for w in words])) for piece, words in cut.items())
+        for piece, found in parts.items():
+            self.pieces.new[piece] = b"".join([
+                self.added[x] if x in self.added else self.pieces.new[x.encode()] for x in found])
+
+    def encode(self, texts: list[bytes]) -> list[tuple[np.ndarray, str]]:
+        """Per text: its token ids, and the decoded text."""
         cut = [t.split() for t in texts]
-        if len(self.memo[0]) > MEMO_PIECES:
-            self.older, self.memo = self.memo, ({}, {})
-        unseen = set().union(*cut) - self.memo[0].keys()
-        for piece in unseen & self.older[0].keys():
-            for memo, older in zip(self.memo, self.older, strict=True):
-                memo[piece] = older[piece]
-        self.learn(unseen - self.older[0].keys())
-        out = []
+        unseen = self.pieces.missing(set().union(*cut))
+        if unseen:
+            self.learn(list(unseen))
+        known, names, out = self.pieces.new, self.names, []
         for pieces in cut:
-            both = [" ".join(map(memo.__getitem__, pieces)) for memo in self.memo]
-            if "  " in both[0] or both[0][:1] == " " or both[0][-1:] == " ":  # a piece without tokens
-                both = [" ".join([x for x in map(memo.__getitem__, pieces) if x])
-                        for memo in self.memo]
-            out.append(tuple(both))
+            token = np.frombuffer(b"".join([known[p] for p in pieces]), np.int32)
+            out.append((self.ids[token], " ".join([names[t] for t in token.tolist()])))
         return out
 
 
@@ -234,34 +274,24 @@ def read_vocabulary(path: str | None = None) -> str:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, vocabulary: str | None = None, output: str = "texts") -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Encode every whole text and decode it again.
 
-    ``output="texts"`` returns ``doc_id``, ``ids`` (array of int) and ``decoded``;
-    ``output="digests"`` returns ``doc_id``, ``n_tokens`` and the SHA-256 of the
-    space-joined ids and of the decoded text. Null and empty texts have no
-    tokens and decode to empty text. Other columns of ``docs`` are ignored;
-    repeated rows give repeated results. The vocabulary (a few megabytes) is
-    read once by the driver program and broadcast.
+    Returns ``doc_id``, ``ids`` (array of int) and ``decoded``, one row per row of
+    ``docs``. Null and empty texts have no tokens and decode to empty text. Other
+    columns of ``docs`` are ignored; repeated rows give repeated results. The
+    vocabulary (a few megabytes) is read once by the driver program and broadcast.
     """
     definition = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
-    if output not in ("texts", "digests"):
-        raise ValueError(f"unknown output: {output}")
-
-    def digest(text: str) -> str:
-        return hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
 
     def make():
         bpe = load(definition.value)
 
         def work(doc_ids, texts):
             found = bpe.encode(texts)
-            if output == "texts":
-                return doc_ids, [list(map(int, f[0].split())) for f in found], [f[1] for f in found]
-            return (doc_ids, [f[0].count(" ") + bool(f[0]) for f in found], [digest(f[0]) for f in found],
-                    [digest(f[1]) for f in found])
+            borders = np.cumsum([0, *(len(ids) for ids, _ in found)], dtype=np.int32)
+            flat = np.concatenate([np.empty(0, np.int32), *(ids for ids, _ in found)])
+            return doc_ids, pa.ListArray.from_arrays(borders, flat), [text for _, text in found]
         return work
 
-    schema = ("doc_id long, ids array<int>, decoded string" if output == "texts" else
-              "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
-    return map_texts(keyed_texts(docs), schema, make)
+    return map_texts(keyed_texts(docs), "doc_id long, ids array<int>, decoded string", make)

@@ -8,7 +8,6 @@ without anchors is never looked at again.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Callable
 
@@ -98,16 +97,14 @@ def find_spans(text: str, cues: ahocorasick.Automaton) -> list[Span]:
     return spans
 
 
-def find_personal_data(docs: DataFrame, output: str = "spans") -> DataFrame:
+def find_personal_data(docs: DataFrame) -> DataFrame:
     """Find personal data in every whole text.
 
-    ``output="spans"`` returns ``doc_id`` and ``spans``, an array of structs
-    ``kind``, ``start``, ``end`` (code points, end exclusive) ordered by kind and
-    start: e-mail and IP addresses, card and phone numbers, then URLs and
-    account numbers. ``output="digests"`` returns counts of the first four
-    kinds, the SHA-256 of their spans written as ``kind:start:end`` and joined
-    by commas, and all spans in that notation. Null and empty texts have no
-    spans; repeated rows give repeated results; other columns are ignored.
+    Returns ``doc_id`` and ``spans``, an array of structs ``kind``, ``start``, ``end``
+    (code points, end exclusive) ordered by kind and start: e-mail and IP
+    addresses, card and phone numbers, then URLs and account numbers. Null and
+    empty texts have no spans; repeated rows give repeated results; other
+    columns are ignored.
     """
     order = {k: i for i, k in enumerate((*KINDS, "url", "account"))}
 
@@ -117,16 +114,8 @@ def find_personal_data(docs: DataFrame, output: str = "spans") -> DataFrame:
         def work(doc_ids, texts):
             found = [sorted(find_spans(t.decode("utf-8", "surrogatepass"), cues),
                             key=lambda s: (order[s[0]], s[1])) for t in texts]
-            if output == "spans":
-                return doc_ids, [[{"kind": k, "start": a, "end": b} for k, a, b in s] for s in found]
-            counts = [[sum(s[0] == k for s in spans) for spans in found] for k in KINDS]
-            written = [[f"{k}:{a}:{b}" for k, a, b in s] for s in found]
-            base = [",".join(w[:sum(c)]) for w, c in zip(written, zip(*counts, strict=True), strict=True)]
-            return (doc_ids, *counts, [hashlib.sha256(b.encode()).hexdigest() for b in base],
-                    [",".join(w) for w in written])
+            return doc_ids, [[{"kind": k, "start": a, "end": b} for k, a, b in s] for s in found]
         return work
 
-    schemas = {"spans": "doc_id long, spans array<struct<kind: string, start: int, end: int>>",
-               "digests": "doc_id long, n_email long, n_ip long, n_card long, n_phone long, "
-                          "base_sha256 string, spans string"}
-    return map_texts(keyed_texts(docs), schemas[output], make)
+    return map_texts(keyed_texts(docs),
+                     "doc_id long, spans array<struct<kind: string, start: int, end: int>>", make)

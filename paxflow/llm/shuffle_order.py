@@ -59,15 +59,15 @@ class Permutation:
         return self._walk(places, back=True)
 
 
-def number_rows(rows: DataFrame, key: str) -> tuple[DataFrame, int]:
+def number_rows(rows: DataFrame) -> tuple[DataFrame, int]:
     """``rows`` with a gapless ``row_number`` from 0, and the number of rows.
 
-    Rows are counted per hash bucket of ``key`` and numbered within it in the
+    Rows are counted per hash bucket of their values and numbered within it in the
     order of all their columns, so the numbers depend on the rows alone, not on
     files or partitions. Only the counts of the fixed number of buckets meet in
     one task.
     """
-    bucket = F.pmod(F.xxhash64(key), F.lit(BUCKETS))
+    bucket = F.pmod(F.xxhash64(*rows.columns), F.lit(BUCKETS))
     counts = materialize(rows.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("n")),
                          "row-counts")
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -104,7 +104,7 @@ def shard_documents(docs: DataFrame, shards: int = 8, seed: int = 0) -> DataFram
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                        (F.octet_length(text) + 1).cast("long").alias("size"),
                        F.crc32(text.cast("binary")).alias("text_crc32"))
-    numbered, n = number_rows(rows, "doc_id")
+    numbered, n = number_rows(rows)
     place = shuffled_place(F.col("row_number"), n, seed)
     return (numbered.withColumn("place", place)
             .select("doc_id", "size", "text_crc32",

@@ -62,6 +62,20 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"][:n], _powers["down"][:n]
 
 
+class ByteHashes:
+    """Prefix hashes of some bytes, from which any substring's hash follows."""
+
+    def __init__(self, text: bytes):
+        self.data = np.frombuffer(text, np.uint8)
+        up, self.down = powers(len(self.data) + 1)
+        self.sums = np.concatenate((np.zeros(1, np.uint64),
+                                    np.cumsum(_BYTE_VALUES[self.data] * up[:-1], dtype=np.uint64)))
+
+    def of(self, start: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        """The hash of the substring of each start and length."""
+        return (self.sums[start + length] - self.sums[start]) * self.down[start]
+
+
 class Words:
     """The words of a chunk of texts: ``start`` and ``end`` byte positions in
     ``data``, a 64-bit ``value`` each, and ``first[i]:first[i + 1]`` as the words
@@ -69,17 +83,15 @@ class Words:
 
     def __init__(self, texts: list[bytes]):
         joined = b"\n".join([*texts, b""]) or b"\n"
-        self.data = np.frombuffer(joined, np.uint8)
+        hashes = ByteHashes(joined)
+        self.data = hashes.data
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
         self.offsets = np.concatenate(([0], np.cumsum(lengths + 1)))
-        blank = _IS_BLANK[self.data]
+        self.blank = blank = _IS_BLANK[self.data]
         edges = np.flatnonzero(np.diff(blank, prepend=True, append=True))
         self.start, self.end = edges[::2], edges[1::2]
         self.first = np.searchsorted(self.start, self.offsets)
-        up, down = powers(len(self.data) + 1)
-        sums = np.concatenate((np.zeros(1, np.uint64),
-                               np.cumsum(_BYTE_VALUES[self.data] * up[:-1], dtype=np.uint64)))
-        self.value = mix((sums[self.end] - sums[self.start]) * down[self.start])
+        self.value = mix(hashes.of(self.start, self.end - self.start))
 
     def windows(self, n: int) -> np.ndarray:
         """A value for each run of ``n`` words that starts at a word, across
