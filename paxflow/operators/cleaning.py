@@ -43,12 +43,11 @@ def type_route_months(raw: DataFrame) -> DataFrame:
         *[c for c in typed.columns if c not in ("year", "month")])
 
 
-def clean_flights(raw: DataFrame, mapping: DataFrame,
-                  mapping_rows: int | None = None) -> DataFrame:
+def clean_flights(raw: DataFrame, mapping: DataFrame) -> DataFrame:
     """Raw extract rows to typed, corrected facts; one output row per input row.
 
     ``mapping`` is :func:`paxflow.operators.corrections.correction_mapping`.
-    Everything is row-local (parsing plus two broadcast hash joins), so the plan
-    has no shuffle and scales with the number of input files.
+    Everything is row-local (parsing plus two joins with a tiny table), so the
+    plan has no shuffle and scales with the number of input files.
     """
-    return apply_corrections(type_route_months(raw), mapping, mapping_rows=mapping_rows)
+    return apply_corrections(type_route_months(raw), mapping)

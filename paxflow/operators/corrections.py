@@ -14,54 +14,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paxflow.session import checked_broadcast, materialize
-
-def rule_successors(rules: DataFrame) -> DataFrame:
-    """``(from_rule, to_rule)``: the rule that fires next after ``from_rule``.
-
-    That is the earliest later rule whose ``old_code`` equals ``from_rule``'s
-    ``new_code``; rules after which nothing fires have no row.
-    """
-    a, b = rules.alias("a"), rules.alias("b")
-    return (a.join(b, (F.col("b.old_code") == F.col("a.new_code"))
-                   & (F.col("b.rule_no") > F.col("a.rule_no")))
-            .groupBy(F.col("a.rule_no").alias("from_rule"))
-            .agg(F.min("b.rule_no").alias("to_rule")))
-
 
 def correction_chains(fixes: DataFrame) -> DataFrame:
     """Every rule that fires when a code starts at a rule's ``old_code``.
 
     Returns ``(start_code, step, rule_no, old_code, new_code, reason)`` where
-    step 1 is the first rule fired (the earliest rule for that code). Later
-    steps follow :func:`rule_successors`, one broadcast join per step. Each
-    step is written to the shared folder, so the next step's plan is a single
-    join over a small file, and the walk stops at the first empty step. Rule
-    numbers strictly increase along a chain, so the walk takes at most as many
-    steps as the longest chain.
+    step 1 is the first rule fired. The rules are a short configuration list, so
+    all of them fit in one array, and each starting code is folded through it
+    in rule order. Nothing runs until the result is used.
     """
-    rules = fixes.select("rule_no", "old_code", "new_code", "reason")
-    succ = F.broadcast(materialize(rule_successors(rules), "rule-successors"))
-    frontier = materialize(
-        rules.groupBy(F.col("old_code").alias("start_code"))
-        .agg(F.min("rule_no").alias("rule_no")).withColumn("step", F.lit(1)),
-        "correction-step")
-    steps = [frontier]
-    while True:
-        nxt = materialize(
-            frontier.join(succ, frontier["rule_no"] == succ["from_rule"])
-            .select("start_code", F.col("to_rule").alias("rule_no"),
-                    (F.col("step") + 1).alias("step")),
-            "correction-step")
-        if nxt.isEmpty():
-            break
-        steps.append(nxt)
-        frontier = nxt
-    walk = steps[0]
-    for s in steps[1:]:
-        walk = walk.unionByName(s)
-    return walk.join(F.broadcast(rules), "rule_no").select(
-        "start_code", "step", "rule_no", "old_code", "new_code", "reason")
+    fields = ["rule_no", "old_code", "new_code", "reason"]
+    rules = fixes.agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("rules"))
+    kinds = {f.name: f.dataType.simpleString() for f in fixes.schema.fields}
+    none = F.array().cast("array<struct<" + ",".join(f"{c}:{kinds[c]}" for c in fields) + ">>")
+
+    def turn(state, rule):
+        fired = F.struct(rule["new_code"].alias("code"), F.array_append(state["fired"], rule).alias("fired"))
+        return F.when(rule["old_code"] == state["code"], fired).otherwise(state)
+
+    start = F.struct(F.col("start_code").alias("code"), none.alias("fired"))
+    codes = F.array_distinct(F.array_compact(F.transform("rules", lambda r: r["old_code"])))
+    starts = rules.select("rules", F.explode(codes).alias("start_code"))
+    fired = starts.select("start_code", F.aggregate("rules", start, turn, lambda s: s["fired"]).alias("fired"))
+    return (fired.select("start_code", F.posexplode("fired").alias("step", "rule"))
+            .select("start_code", (F.col("step") + 1).alias("step"), "rule.*"))
 
 
 def correction_mapping(fixes: DataFrame, chains: DataFrame | None = None) -> DataFrame:
@@ -73,18 +49,15 @@ def correction_mapping(fixes: DataFrame, chains: DataFrame | None = None) -> Dat
 
 
 def apply_corrections(df: DataFrame, mapping: DataFrame,
-                      columns: Sequence[str] = ("usg_apt", "fg_apt"),
-                      mapping_rows: int | None = None) -> DataFrame:
+                      columns: Sequence[str] = ("usg_apt", "fg_apt")) -> DataFrame:
     """Rewrite each code column through ``mapping``; other values pass unchanged.
 
-    The mapping has one row per retired code, so it is broadcast (after a size
-    check) and every fact row is rewritten in a map-side hash join, with no
-    shuffle of the facts. Null codes match nothing and stay null.
+    The mapping has one row per retired code, so Spark broadcasts it and the
+    facts are not shuffled. Null codes match nothing and stay null.
     """
-    small = checked_broadcast(mapping.select("old_code", "final_code"), rows=mapping_rows)
     out = df
     for c in columns:
-        m = small.select(F.col("old_code").alias(f"__old_{c}"),
+        m = mapping.select(F.col("old_code").alias(f"__old_{c}"),
                          F.col("final_code").alias(f"__new_{c}"))
         out = (out.join(m, out[c] == m[f"__old_{c}"], "left")
                .withColumn(c, F.coalesce(F.col(f"__new_{c}"), F.col(c)))
@@ -105,7 +78,7 @@ def correction_audit(raw: DataFrame, fixes: DataFrame,
     starts = chains.select("start_code").distinct()
     stack = ", ".join(f"'{c}', {c}" for c in columns)
     codes = raw.selectExpr(f"stack({len(columns)}, {stack}) as (column_name, code)")
-    counted = (codes.join(F.broadcast(starts), codes["code"] == starts["start_code"], "left_semi")
+    counted = (codes.join(starts, codes["code"] == starts["start_code"], "left_semi")
                .groupBy("column_name", "code").count())
     return (counted.join(chains, counted["code"] == chains["start_code"])
             .groupBy("rule_no", "column_name", "old_code", "new_code", "reason")

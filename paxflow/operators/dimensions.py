@@ -26,7 +26,7 @@ def airport_lookup(gateways: DataFrame, countries: DataFrame) -> DataFrame:
     one. ``country_name`` comes from an exact match of ``iso_country`` on the
     country code (``NA`` is Namibia's code, not a missing value).
     """
-    names = F.broadcast(unique_country_names(countries))
+    names = unique_country_names(countries)
     joined = gateways.join(names, gateways["iso_country"] == names["code"], "left")
     return zero_seaplane_elevation(joined.select(
         "id", "iata_code", F.col("name").alias("airport_name"),

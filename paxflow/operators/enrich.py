@@ -2,8 +2,8 @@
 
 Every join is a left outer equi-join, so no fact is lost. All right-hand sides
 are small (airports, country codes, the indicator panel, annual fuel prices),
-so each is broadcast after a size check and the facts stream through map-side
-hash joins without being shuffled. Null keys match nothing.
+so Spark normally broadcasts them and the facts are not shuffled; it chooses the
+join from their real sizes. Null keys match nothing.
 """
 
 from __future__ import annotations
@@ -17,24 +17,21 @@ from paxflow.functions import require_not_null
 from paxflow.schemas import (
     AIRPORT_ATTRIBUTES, ENRICHED_COLUMNS, FUEL_SERIES, INDICATOR_NAMES, ROLES,
 )
-from paxflow.session import checked_broadcast
 from paxflow.sources.readers import read_price_series
 
 
 def attach_airports(facts: DataFrame, airports: DataFrame,
                     roles: Sequence[str] = ROLES,
                     attributes: Sequence[str] = AIRPORT_ATTRIBUTES,
-                    airport_rows: int | None = None,
                     match_null_keys: bool = False) -> DataFrame:
     """Add ``<role>_<attribute>`` columns from the airport on ``<role>_apt``.
 
     A code carried by k airports yields k rows, as a relational join must.
     ``match_null_keys`` makes a null code match airports without a code.
     """
-    dim = checked_broadcast(airports, rows=airport_rows)
     out = facts
     for role in roles:
-        side = dim.select(F.col("iata_code").alias(f"__{role}_key"),
+        side = airports.select(F.col("iata_code").alias(f"__{role}_key"),
                           *[F.col(a).alias(f"{role}_{a}") for a in attributes])
         key = side[f"__{role}_key"]
         cond = (out[f"{role}_apt"].eqNullSafe(key) if match_null_keys
@@ -46,10 +43,9 @@ def attach_airports(facts: DataFrame, airports: DataFrame,
 def attach_alpha3(df: DataFrame, alpha3: DataFrame,
                   roles: Sequence[str] = ROLES) -> DataFrame:
     """Add ``<role>_iso_country_alpha3``; unknown or missing codes give null."""
-    small = F.broadcast(alpha3)
     out = df
     for role in roles:
-        side = small.select(F.col("alpha2").alias(f"__{role}_a2"),
+        side = alpha3.select(F.col("alpha2").alias(f"__{role}_a2"),
                             F.col("alpha3").alias(f"{role}_iso_country_alpha3"))
         out = (out.join(side, out[f"{role}_iso_country"] == side[f"__{role}_a2"], "left")
                .drop(f"__{role}_a2"))
@@ -67,13 +63,11 @@ def annual_fuel_price(prices: DataFrame, series_id: str = FUEL_SERIES) -> DataFr
 
 
 def attach_indicators(df: DataFrame, panel: DataFrame, roles: Sequence[str] = ROLES,
-                      indicators: Sequence[str] = INDICATOR_NAMES,
-                      panel_rows: int | None = None) -> DataFrame:
+                      indicators: Sequence[str] = INDICATOR_NAMES) -> DataFrame:
     """Add ``<role>_<indicator>`` from the panel row of (alpha-3, year) per role."""
-    dim = checked_broadcast(panel, rows=panel_rows)
     out = df
     for role in roles:
-        side = dim.select(F.col("economy").alias(f"__{role}_eco"),
+        side = panel.select(F.col("economy").alias(f"__{role}_eco"),
                           F.col("year").alias(f"__{role}_yr"),
                           *[F.col(i).alias(f"{role}_{i}") for i in indicators])
         cond = ((out[f"{role}_iso_country_alpha3"] == side[f"__{role}_eco"])
@@ -86,21 +80,20 @@ def attach_fuel_price(df: DataFrame, annual: DataFrame | None) -> DataFrame:
     """Add the year's ``jet_fuel_price``; without a price table the column is null."""
     if annual is None:
         return df.withColumn("jet_fuel_price", F.lit(None).cast("double"))
-    side = F.broadcast(annual.select(F.col("year").alias("__fuel_year"), "jet_fuel_price"))
+    side = annual.select(F.col("year").alias("__fuel_year"), "jet_fuel_price")
     return df.join(side, df["year"] == side["__fuel_year"], "left").drop("__fuel_year")
 
 
 def enrich(clean: DataFrame, airports: DataFrame, alpha3: DataFrame, panel: DataFrame,
-           fuel_annual: DataFrame | None, airport_rows: int | None = None,
-           panel_rows: int | None = None) -> DataFrame:
+           fuel_annual: DataFrame | None) -> DataFrame:
     """The analytic table: facts plus both airports, alpha-3 codes, both
     countries' indicators and the annual fuel price, in a fixed column order.
 
     A null year fails the job, since the year keys the indicator and fuel joins.
     """
     facts = clean.withColumn("year", require_not_null(F.col("year"), "null year in route facts"))
-    out = attach_airports(facts, airports, airport_rows=airport_rows)
+    out = attach_airports(facts, airports)
     out = attach_alpha3(out, alpha3)
-    out = attach_indicators(out, panel, panel_rows=panel_rows)
+    out = attach_indicators(out, panel)
     out = attach_fuel_price(out, fuel_annual)
     return out.select(*ENRICHED_COLUMNS)

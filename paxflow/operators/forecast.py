@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paxflow.operators.traffic import safe_ratio
+from paxflow.functions import passengers_sum
+from paxflow.operators.traffic import non_null, safe_ratio
 
 
 def baseline_forecast(grid: DataFrame, keys: Sequence[str], cutoff: str = "2020-01-01",
@@ -77,3 +78,34 @@ def recovery_vs_trend(deviation: DataFrame, keys: Sequence[str], span: tuple[int
     status = (F.when(F.col("ratio") >= 1.05, "above").when(F.col("ratio") < 0.95, "below")
               .when(F.col("ratio").isNotNull(), "on_trend"))
     return out.select(*keys, "months", "actual", "expected", "ratio", status.alias("status"))
+
+
+def route_forecast(clean: DataFrame, cutoff: str = "2020-01-01", z: float = 1.96,
+                   span: tuple[int, int] = (2023, 2024)) -> DataFrame:
+    """Baseline forecast of every airport pair, with a flag for pairs that lag.
+
+    A pair's series runs from its first month to the last month of all facts, with
+    0 where nothing was reported. ``lagging`` compares the sums over the years of
+    ``span``: true below 95% of the expected passengers. It is null without an
+    expected month, or if the pair carried nobody in the year before the cutoff.
+    """
+    pair = ["usg_apt", "fg_apt"]
+    monthly = (non_null(clean, [*pair, "data_dte"]).groupBy(*pair, "data_dte")
+               .agg(passengers_sum().alias("passengers")))
+    last = clean.select(F.max("data_dte")).scalar()
+    months = F.explode(F.sequence("first", last, F.expr("INTERVAL 1 MONTH"))).alias("data_dte")
+    grid = (monthly.groupBy(*pair).agg(F.min("data_dte").alias("first")).select(*pair, months)
+            .join(monthly, [*pair, "data_dte"], "left")
+            .withColumn("passengers", F.coalesce("passengers", F.lit(0).cast("bigint"))))
+    cut = F.to_date(F.lit(cutoff))
+    expected = baseline_forecast(grid, pair, cutoff, z)
+    rows = expected.join(grid.withColumnRenamed("passengers", "actual"), [*pair, "data_dte"])
+    judged = F.year("data_dte").between(*span) & F.col("expected").isNotNull()
+    sums = rows.groupBy(*pair).agg(F.sum(F.when(judged, F.col("actual"))).alias("seen"),
+                                   F.sum(F.when(judged, F.col("expected"))).alias("due"))
+    served = (grid.where((F.col("data_dte") < cut) & (F.col("data_dte") >= F.add_months(cut, -12)))
+              .groupBy(*pair).agg(F.sum("passengers").alias("served")))
+    flags = sums.join(served, pair, "left").select(
+        *pair, F.when(F.col("served") > 0, F.col("seen") < 0.95 * F.col("due")).alias("lagging"))
+    return rows.join(flags, pair, "left").select(
+        *pair, "data_dte", "actual", "expected", "std_error", "lower", "upper", "lagging")

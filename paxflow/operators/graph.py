@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paxflow.operators.traffic import non_null
-from paxflow.session import checked_broadcast, materialize
+from paxflow.session import materialize
 
 
 def airport_pairs(clean: DataFrame, year: int = 2019) -> DataFrame:
@@ -42,11 +42,11 @@ def nodes_of(pairs: DataFrame) -> DataFrame:
 
 
 def pagerank(pairs: DataFrame, damping: float = 0.85, rel_tol: float = 1e-7,
-             max_blocks: int = 60, block: int = 10) -> DataFrame:
+             block: int = 10) -> DataFrame:
     """Weighted PageRank over the undirected network.
 
     ``r(v) = (1 - d) / N + d * sum_u r(u) * w(u, v) / W(u)``, iterated from the
-    uniform vector; each round is one broadcast join and one aggregation.
+    uniform vector; each round is one join and one aggregation.
 
     Rounds run in blocks. The slowest error components of this iteration have
     factors exactly ``+d`` or ``-d`` per round (one per connected component,
@@ -66,19 +66,19 @@ def pagerank(pairs: DataFrame, damping: float = 0.85, rel_tol: float = 1e-7,
     n = nodes.count()
     if n == 0:
         return nodes.select("airport", F.lit(0.0).alias("rank"), F.lit(0).alias("position"))
-    small = checked_broadcast(trans)
     base = nodes.select("airport", F.lit(0.0).alias("c"))
     tol = rel_tol * (1 - damping) / n
     d2 = damping * damping
 
     def step(ranks: DataFrame) -> DataFrame:
-        flow = (small.join(ranks, small["src"] == ranks["airport"])
+        flow = (trans.join(ranks, trans["src"] == ranks["airport"])
                 .select(F.col("dst").alias("airport"), (F.col("p") * F.col("rank")).alias("c")))
         return (flow.unionByName(base).groupBy("airport")
                 .agg(((1 - damping) / n + damping * F.sum("c")).alias("rank")))
 
     ranks = nodes.select("airport", F.lit(1.0 / n).alias("rank"))
-    for _ in range(max_blocks):
+    change = tol
+    while change >= tol:
         x = ranks
         for _ in range(block - 2):
             x = step(x)
@@ -91,8 +91,6 @@ def pagerank(pairs: DataFrame, damping: float = 0.85, rel_tol: float = 1e-7,
         change = (nxt.join(ranks.withColumnRenamed("rank", "old"), "airport")
                   .select(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
         ranks = nxt
-        if change is not None and change < tol:
-            break
     order = Window.orderBy(F.desc("rank"), F.asc("airport"))
     return ranks.withColumn("position", F.row_number().over(order).cast("int"))
 
@@ -143,46 +141,41 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         "airport", "component", "size")
 
 
-def label_communities(pairs: DataFrame, max_iter: int = 20) -> DataFrame:
-    """Communities by weighted label propagation.
-
-    Every node starts in its own community; each round it joins the community
-    with the most passenger weight among its neighbours, counting its own
-    current community with half the weight of its strongest link, so a leaf
-    airport joins its neighbour while a hub only moves for a clearly stronger
-    pull, which damps the flip-flopping of synchronous updates. Ties go to
-    the smallest label. Updates are semi-synchronous: a hash colouring splits
-    the airports in two halves that move in alternate rounds, so neighbours
-    never swap labels in lock-step. Stops when neither half moves, or after
-    ``max_iter`` rounds of each half.
-    Returns ``(airport, community, size, internal_share)`` where
-    ``internal_share`` is the part of the airport's traffic that stays inside
-    its community.
+def label_communities(pairs: DataFrame) -> DataFrame:
+    """Communities of airports that exchange passengers mostly among themselves.
+
+    Every airport starts alone. An airport wants to join the community it
+    exchanges most passengers with (ties: smallest label), if that is strictly
+    more than with its own. Of two neighbours that want to move, only the one with
+    the greater hash does. So each round adds to the traffic inside communities,
+    which is bounded, and the rounds end by themselves when nobody gains.
+    Returns ``(airport, community, size, internal_share)`` where ``internal_share`` is
+    the part of the airport's traffic that stays inside its community.
     """
     edges = materialize(directed(pairs), "community-edges")
-    strongest = edges.groupBy("src").agg(F.max("weight").alias("self_w"))
-    labels = nodes_of(pairs).select("airport", F.col("airport").alias("label"))
-    still = 0
-    for rnd in range(2 * max_iter):
-        votes = (edges.join(labels, edges["src"] == labels["airport"])
-                 .select(F.col("dst").alias("airport"), "label", "weight"))
-        own = (labels.join(strongest, labels["airport"] == strongest["src"])
-               .select("airport", "label", (F.col("self_w") * 0.5).alias("weight")))
-        tally = votes.unionByName(own).groupBy("airport", "label").agg(
-            F.sum("weight").alias("w"))
+    labels = materialize(nodes_of(pairs).select("airport", F.col("airport").alias("label")), "community-labels")
+    turn = 0
+    while True:
+        own = labels.select("airport", F.col("label").alias("own"))
+        tally = (edges.join(labels, edges["src"] == labels["airport"])
+                 .groupBy(F.col("dst").alias("airport"), "label").agg(F.sum("weight").alias("w"))
+                 .join(own, "airport"))
         pick = tally.groupBy("airport").agg(
-            F.min(F.struct((-F.col("w")).alias("nw"), "label")).alias("best"))
-        turn = F.pmod(F.xxhash64("airport"), F.lit(2)) == (rnd % 2)
-        nxt = (labels.join(pick, "airport", "left")
-               .select("airport", F.when(turn, F.coalesce("best.label", "label"))
-                       .otherwise(F.col("label")).alias("label"))
-               .checkpoint())
-        moved = (nxt.join(labels.withColumnRenamed("label", "old"), "airport")
-                 .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = nxt
-        still = still + 1 if moved == 0 else 0
-        if still >= 2:
+            F.min(F.struct((-F.col("w")).alias("nw"), "label")).alias("best"),
+            F.coalesce(F.max(F.when(F.col("label") == F.col("own"), F.col("w"))), F.lit(0)).alias("inside"))
+        movers = materialize(
+            pick.where(-F.col("best.nw") > F.col("inside"))
+            .select("airport", F.col("best.label").alias("target"), F.xxhash64("airport", F.lit(turn)).alias("place")),
+            "community-moves")
+        if movers.isEmpty():
             break
+        rivals = (edges.join(movers, edges["src"] == movers["airport"])
+                  .groupBy(F.col("dst").alias("airport")).agg(F.max("place").alias("rival")))
+        moved = (movers.join(rivals, "airport", "left")
+                 .where(F.col("rival").isNull() | (F.col("place") > F.col("rival"))).select("airport", "target"))
+        labels = materialize(labels.join(moved, "airport", "left").select(
+            "airport", F.coalesce("target", "label").alias("label")), "community-labels")
+        turn += 1
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     lab_src = labels.select(F.col("airport").alias("src"), F.col("label").alias("ls"))
     lab_dst = labels.select(F.col("airport").alias("dst"), F.col("label").alias("ld"))

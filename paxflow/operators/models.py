@@ -58,16 +58,15 @@ def hierarchical_effects(df: DataFrame,
     slope toward ``mu`` by ``shrinkage = v / (v + tau2)``. Continents with
     fewer than three country-years carry no own estimate and take ``mu``.
     """
-    parts = []
-    for ind in indicators:
-        cy = country_years(df, ind)
-        g = cy.groupBy("fg_continent").agg(
-            F.count(F.lit(1)).alias("n"), F.regr_sxx("y", "x").alias("sxx"),
-            F.regr_sxy("y", "x").alias("sxy"), F.regr_syy("y", "x").alias("syy"))
-        parts.append(g.withColumn("indicator", F.lit(ind)))
-    per = parts[0]
-    for p in parts[1:]:
-        per = per.unionByName(p)
+    keys = ["fg_continent", "fg_iso_country_alpha3", "year"]
+    yearly = (non_null(df, keys).groupBy(*keys)
+              .agg(F.sum("total").alias("passengers"), *(F.max(i).alias(i) for i in indicators))
+              .unpivot([*keys, "passengers"], list(indicators), "indicator", "x_raw"))
+    per = (yearly.where((F.col("passengers") > 0) & (F.col("x_raw") > 0))
+           .select("indicator", "fg_continent", F.ln("passengers").alias("y"), F.ln("x_raw").alias("x"))
+           .groupBy("indicator", "fg_continent").agg(
+               F.count(F.lit(1)).alias("n"), F.regr_sxx("y", "x").alias("sxx"),
+               F.regr_sxy("y", "x").alias("sxy"), F.regr_syy("y", "x").alias("syy")))
     ok = (F.col("n") >= 3) & (F.col("sxx") > 0)
     b = F.when(F.col("sxx") > 0, F.col("sxy") / F.col("sxx"))
     s2 = F.greatest(F.col("syy") - b * F.col("sxy"), F.lit(0.0)) / (F.col("n") - 2)

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paxflow.operators.traffic import non_null
-from paxflow.session import checked_broadcast
 
 
 def airborne_minutes(first_seen: str = "first_seen", last_seen: str = "last_seen") -> Column:
@@ -34,20 +33,32 @@ def movement_routes(movements: DataFrame) -> DataFrame:
 def flight_durations(movements: DataFrame) -> DataFrame:
     """Count, shortest, lower median and longest airborne minutes per pair.
 
-    ``percentile_disc`` keeps a count per distinct value and merges the partial
-    maps, so even the busiest pair needs memory only for its distinct
-    durations, never for all its rows.
+    Flights are first counted per pair and whole minute. The running count shows
+    which minute holds the median flight, and only that minute's flights are
+    ranked, so the busiest pair never meets in one place.
     """
-    rows = non_null(movements, ["origin", "destination"]).withColumn("m", airborne_minutes())
-    return rows.groupBy("origin", "destination").agg(
-        F.count(F.lit(1)).alias("flights"), F.min("m").alias("min_minutes"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY m)").alias("median_minutes"),
-        F.max("m").alias("max_minutes"))
+    pair = ["origin", "destination"]
+    rows = non_null(movements, pair).select(*pair, airborne_minutes().alias("m"))
+    rows = rows.withColumn("minute", F.floor("m"))
+    per_minute = rows.groupBy(*pair, "minute").agg(
+        F.count(F.lit(1)).alias("n"), F.min("m").alias("lo"), F.max("m").alias("hi"), F.count("m").alias("known"))
+    by_minute = Window.partitionBy(*pair).orderBy(F.asc_nulls_last("minute"))
+    whole = Window.partitionBy(*pair)
+    counted = (per_minute.withColumn("upto", F.sum("known").over(by_minute))
+               .withColumn("rank", F.ceil(F.sum("known").over(whole) / 2) - F.col("upto") + F.col("known")))
+    totals = counted.groupBy(*pair).agg(F.sum("n").alias("flights"), F.min("lo").alias("min_minutes"),
+                                        F.max("hi").alias("max_minutes"))
+    middle = counted.where((F.col("rank") >= 1) & (F.col("rank") <= F.col("known"))).select(*pair, "minute", "rank")
+    within = Window.partitionBy(*pair, "minute").orderBy("m")
+    median = (rows.join(middle, [*pair, "minute"]).withColumn("place", F.row_number().over(within))
+              .where(F.col("place") == F.col("rank")).select(*pair, F.col("m").alias("median_minutes")))
+    return totals.join(median, pair, "left").select(
+        *pair, "flights", "min_minutes", "median_minutes", "max_minutes")
 
 
 def movements_by_country(movements: DataFrame, gateways: DataFrame) -> DataFrame:
     """Departures and distinct origin airports per origin country and day."""
-    apt = checked_broadcast(gateways.select("ident", "iso_country"))
+    apt = gateways.select("ident", "iso_country")
     rows = movements.join(apt, movements["origin"] == apt["ident"])
     return (non_null(rows, ["iso_country", "day"]).groupBy("iso_country", "day").agg(
         F.count(F.lit(1)).alias("departures"), F.count_distinct("origin").alias("airports")))

@@ -23,13 +23,14 @@ from paxflow.sources.readers import indicator_year_columns, read_indicators
 def unpivot_indicators(feed: DataFrame, row_id: bool = True) -> DataFrame:
     """Wide feed to ``(row_id, economy, series, year, value)``; null cells kept.
 
-    ``row_id`` identifies the feed row a value came from (a hash of the whole
-    row after exact repeats are dropped), so each row can be filled on its own.
+    ``row_id`` identifies the feed row a value came from, so each row can be filled
+    on its own. Exact repeats of a row are numbered and stay rows of their own.
     """
     years = indicator_year_columns(feed)
     wide = feed.select("economy", "series", *years)
     if row_id:
-        wide = wide.dropDuplicates().withColumn("row_id", F.xxhash64(*wide.columns))
+        repeat = F.row_number().over(Window.partitionBy(*wide.columns).orderBy(F.lit(1)))
+        wide = wide.withColumn("row_id", F.struct(F.xxhash64(*wide.columns), repeat))
     ids = ["row_id", "economy", "series"] if row_id else ["economy", "series"]
     long = wide.select(*ids, *[F.col(c).cast("string") for c in years]).unpivot(
         ids, years, "label", "text")
@@ -101,8 +102,8 @@ def countries_in_use(clean: DataFrame, airports: DataFrame, alpha3: DataFrame) -
     codes = (clean.select(F.explode(F.array("usg_apt", "fg_apt")).alias("code"))
              .where(F.col("code").isNotNull()).distinct())
     apt = airports.select("iata_code", "iso_country").where(F.col("iata_code").isNotNull())
-    return (codes.join(F.broadcast(apt), codes["code"] == apt["iata_code"])
-            .join(F.broadcast(alpha3), F.col("iso_country") == alpha3["alpha2"])
+    return (codes.join(apt, codes["code"] == apt["iata_code"])
+            .join(alpha3, F.col("iso_country") == alpha3["alpha2"])
             .select(F.col("alpha3").alias("economy")).distinct())
 
 
@@ -114,7 +115,7 @@ def scoped_indicators(feed: DataFrame, economies: DataFrame, first_year: Column,
     never contribute to a fill.
     """
     rows = read_indicators(feed, series)
-    rows = rows.join(F.broadcast(economies), "economy", "left_semi")
+    rows = rows.join(economies, "economy", "left_semi")
     long = unpivot_indicators(rows)
     return long.where(F.col("year").between(first_year, last_year))
 

@@ -12,7 +12,7 @@ from paxflow.operators.current import version_order
 from paxflow.operators.traffic import by_role, non_null, safe_ratio
 from paxflow.schemas import CLEAN_COLUMNS, RAW_TEXT_COLUMNS, ROUTE_MONTH_KEY
 
-CODE_PATTERN = r"^[A-Z0-9]{3}$"
+CODE_PATTERN = r"\A[A-Z0-9]{3}\z"
 
 
 def row_problems(raw: DataFrame, first_year: int = 1990, last_year: int = 2024) -> DataFrame:

@@ -21,31 +21,11 @@ from paxflow.sources.readers import read_route_months, read_table, table_path
 class FlightData:
     """The route tables of ``data_dir`` and everything derived from them.
 
-    ``FlightData(spark, data_dir)`` returns one shared instance per session and
-    folder, so the small derived tables (correction chains, dimensions, the
-    indicator panel) are built once and reused by every query on that folder.
-    Use :meth:`fresh` for an instance that shares nothing, e.g. after the
-    folder's tables were replaced.
+    Create one for each query: tables are read when the query runs, so rows that
+    landed since the last query count.
     """
 
-    _shared: dict[tuple[str, str], "FlightData"] = {}
-
-    def __new__(cls, spark: SparkSession, data_dir: str):
-        key = (spark.sparkContext.applicationId, data_dir)
-        inst = cls._shared.get(key)
-        if inst is None:
-            inst = super().__new__(cls)
-            inst._init(spark, data_dir)
-            cls._shared[key] = inst
-        return inst
-
-    @classmethod
-    def fresh(cls, spark: SparkSession, data_dir: str) -> "FlightData":
-        inst = super().__new__(cls)
-        inst._init(spark, data_dir)
-        return inst
-
-    def _init(self, spark: SparkSession, data_dir: str) -> None:
+    def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
         self.data_dir = data_dir
 
@@ -79,28 +59,15 @@ class FlightData:
         return self.table("fuel_prices")
 
     # -- dimensions ----------------------------------------------------------
-    @cached_property
-    def chains(self) -> DataFrame:
-        """Rules fired per starting code, written once to the shared folder."""
-        return materialize(corrections.correction_chains(self.fixes), "code-chains")
-
     @cached_property
     def mapping(self) -> DataFrame:
-        """Final code per retired code (small; kept in executor memory)."""
-        return corrections.correction_mapping(self.fixes, self.chains).cache()
-
-    @cached_property
-    def mapping_rows(self) -> int:
-        return self.chains.select("start_code").distinct().count()
+        """Final code per retired code."""
+        return corrections.correction_mapping(self.fixes)
 
     @cached_property
     def airports(self) -> DataFrame:
         return dimensions.airport_lookup(self.gateways, self.table("country_names"))
 
-    @cached_property
-    def airport_rows(self) -> int:
-        return self.gateways.count()
-
     @cached_property
     def alpha3(self) -> DataFrame:
         return dimensions.alpha3_lookup(self.table("country_codes"))
@@ -111,23 +78,13 @@ class FlightData:
 
     # -- facts ---------------------------------------------------------------
     def clean_from(self, raw: DataFrame) -> DataFrame:
-        return cleaning.clean_flights(raw, self.mapping, mapping_rows=self.mapping_rows)
+        return cleaning.clean_flights(raw, self.mapping)
 
     @cached_property
     def clean(self) -> DataFrame:
-        """Typed, corrected facts; one row per raw row.
-
-        Written once to the shared folder, so every query reads typed columns
-        (with filters and column pruning pushed into the scan) instead of
-        parsing the text again. A scan with fewer splits than the cluster has
-        cores, such as one large file, is spread first so the parsing runs on
-        all cores; a scan of many files is written as it is read.
-        """
-        raw = self.raw
-        cores = self.spark.sparkContext.defaultParallelism
-        if raw.rdd.getNumPartitions() < cores:
-            raw = raw.repartition(cores)
-        return materialize(self.clean_from(raw), "clean-flights")
+        """Typed, corrected facts; one row per raw row. Each query parses only the
+        columns it uses."""
+        return self.clean_from(self.raw)
 
     def panel_for(self, clean: DataFrame) -> DataFrame:
         """Indicator panel scoped to ``clean``, written once to the shared folder."""
@@ -140,8 +97,7 @@ class FlightData:
 
     def enriched_from(self, clean: DataFrame, panel_table: DataFrame | None = None) -> DataFrame:
         p = self.panel_for(clean) if panel_table is None else panel_table
-        return enrich.enrich(clean, self.airports, self.alpha3, p, self.fuel_annual,
-                             airport_rows=self.airport_rows, panel_rows=p.count())
+        return enrich.enrich(clean, self.airports, self.alpha3, p, self.fuel_annual)
 
     @cached_property
     def enriched(self) -> DataFrame:
@@ -160,8 +116,7 @@ class FlightData:
         """
         base = self.clean if clean is None else clean
         return enrich.attach_airports(base, self.airports, roles=ROLES,
-                                      attributes=list(attributes),
-                                      airport_rows=self.airport_rows)
+                                      attributes=list(attributes))
 
     def with_countries(self, attributes: Sequence[str] = ("continent", "iso_country"),
                        clean: DataFrame | None = None) -> DataFrame:

@@ -75,7 +75,7 @@ economies AS (
 bounds AS (SELECT min(year) AS lo, max(year) AS hi FROM clean),
 feed_rows AS (
   SELECT row_number() OVER () AS row_id, * FROM (
-    SELECT DISTINCT economy, series, COLUMNS('^YR[0-9]+$') FROM indicator_feed
+    SELECT economy, series, COLUMNS('^YR[0-9]+$') FROM indicator_feed
     WHERE series IN ('SP.POP.TOTL', 'NY.GDP.MKTP.CD', 'NY.GDP.PCAP.CD', 'TG.VAL.TOTL.GD.ZS', 'ST.INT.ARVL', 'FP.CPI.TOTL.ZG', 'IS.AIR.DPRT', 'PA.NUS.FCRF', 'BM.TRF.PWKR.CD.DT', 'BX.TRF.PWKR.CD.DT')) d
 ),
 feed_long AS (

@@ -10,18 +10,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from paxflow.operators import current
+from paxflow.operators import current, quality
 from paxflow.plans.data import FlightData
 from paxflow.schemas import ENRICHED_COLUMNS, RAW_ROUTE_MONTHS
 from paxflow.session import new_work_dir
 from paxflow.sources.readers import read_flight_extracts, read_route_months, table_path
 from paxflow.sources.sinks import replace_partitions, write_table
+from paxflow.streaming.runner import merge_partitions, read_if_present, read_merged
 
 DEFAULT_YEARS = tuple(range(1990, 2025))
 PREVIEW_COLUMNS = ["year", "usg_apt", "fg_apt", "usg_gdp", "fg_gdp", "jet_fuel_price"]
-# Range-partitioning keys used when writing fact tables by year.
-WRITE_KEYS = ["year", "data_dte", "usg_apt", "fg_apt", "carrier", "loaded_at"]
 
 
 def preview_rows(df: DataFrame, n: int = 5) -> DataFrame:
@@ -33,12 +33,26 @@ def preview_rows(df: DataFrame, n: int = 5) -> DataFrame:
 def write_enriched(data: FlightData, output_path: str) -> DataFrame:
     """Build the enriched table, write it partitioned by year (replacing any
     earlier output), print a five-row preview and return the written table."""
-    write_table(data.enriched, output_path, ("year",), range_keys=WRITE_KEYS)
+    write_table(data.enriched, output_path, ("year",))
     written = data.spark.read.parquet(output_path)
     preview_rows(written).show(truncate=False)
     return written
 
 
+def read_arrays(spark: SparkSession, path: str, unreadable_path: str) -> DataFrame:
+    """Records of files that each hold one JSON array over many lines.
+
+    A file that cannot be read to its end adds no record. Its name is written to
+    ``unreadable_path``.
+    """
+    schema = T.StructType([*RAW_ROUTE_MONTHS.fields, T.StructField("_corrupt_record", T.StringType())])
+    rows = read_flight_extracts(spark, path, multi_line=True, schema=schema).withColumn("file", F.input_file_name())
+    broken = rows.where(F.col("_corrupt_record").isNotNull() & F.col("year").isNull()).select("file").distinct()
+    broken.write.mode("append").parquet(unreadable_path)
+    names = spark.read.schema("file string").parquet(unreadable_path)
+    return rows.join(names, "file", "left_anti").select(*RAW_ROUTE_MONTHS.names)
+
+
 def ingest(spark: SparkSession, batch_paths: Sequence[str], output_path: str,
            counts_path: str, years: Sequence[int] = DEFAULT_YEARS,
            file_format: str = "json") -> DataFrame | None:
@@ -46,7 +60,9 @@ def ingest(spark: SparkSession, batch_paths: Sequence[str], output_path: str,
 
     Batches are read with the declared all-text schema (absent fields are
     null), appended by column name, and kept where the year text is one of
-    ``years``. The raw table is written partitioned by year, replacing earlier
+    ``years``. ``file_format`` is ``json`` (one record per line), ``json_array`` (one
+    array per file; unreadable files are listed at ``<counts_path>-unreadable``) or
+    a Spark format. The raw table is written partitioned by year, replacing earlier
     output, and a row count per requested year (zero for empty years) plus a
     total row (``year`` null) goes to ``counts_path``. When no row is kept,
     nothing is written and earlier output stays; ``None`` is returned.
@@ -56,6 +72,8 @@ def ingest(spark: SparkSession, batch_paths: Sequence[str], output_path: str,
     for path in batch_paths:
         if file_format == "json":
             frames.append(read_flight_extracts(spark, path))
+        elif file_format == "json_array":
+            frames.append(read_arrays(spark, path, f"{counts_path}-unreadable"))
         else:
             frames.append(spark.read.schema(RAW_ROUTE_MONTHS).format(file_format).load(path))
     if not frames:
@@ -66,7 +84,7 @@ def ingest(spark: SparkSession, batch_paths: Sequence[str], output_path: str,
     kept = rows.where(F.col("year").isin(wanted))
     if kept.isEmpty():
         return None
-    write_table(kept, output_path, ("year",), range_keys=["year", "month", "loaded_at"])
+    write_table(kept, output_path, ("year",))
     landed = read_route_months(spark, output_path).select(*RAW_ROUTE_MONTHS.names)
     per_year = landed.groupBy("year").count()
     requested = spark.createDataFrame([(y,) for y in wanted], "year string")
@@ -78,6 +96,25 @@ def ingest(spark: SparkSession, batch_paths: Sequence[str], output_path: str,
     return landed
 
 
+def route_by_validity(raw: DataFrame, passed_path: str, quarantine_path: str) -> DataFrame:
+    """Write passing rows onward and failing rows, with their reasons, to quarantine;
+    return the quarantine table."""
+    quality.passing_rows(raw).write.parquet(passed_path)
+    quality.quarantine_bad_rows(raw).write.parquet(quarantine_path)
+    return raw.sparkSession.read.parquet(quarantine_path)
+
+
+def merge_landed(rows: DataFrame, path: str, batch: int) -> DataFrame:
+    """Merge cleaned rows into the stored current route-month table at ``path``.
+
+    The latest version of each route-month wins. A ``batch`` number that is already
+    merged changes nothing, so a stopped job can be run again.
+    """
+    merge_partitions(current.latest_versions(rows), path, batch, "year", current.merge_current)
+    found = read_merged(rows.sparkSession, path, rows.schema, "year")
+    return rows.limit(0) if found is None else found
+
+
 def ingest_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the route extract of ``data_dir`` into a fresh raw table and return it."""
     out = new_work_dir(spark, "raw")
@@ -94,11 +131,9 @@ def enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _committed_mark(spark: SparkSession, state_path: str):
-    try:
-        marks = spark.read.parquet(state_path)
-    except Exception:
-        return None
-    return marks.agg(F.max("loaded_at")).first()[0]
+    schema = T.StructType([T.StructField("loaded_at", T.TimestampNTZType())])
+    marks = read_if_present(spark, state_path, schema)
+    return None if marks is None else marks.agg(F.max("loaded_at")).first()[0]
 
 
 def refresh_years(data: FlightData, landed: DataFrame, target_path: str,
@@ -122,9 +157,9 @@ def refresh_years(data: FlightData, landed: DataFrame, target_path: str,
     touched = data.clean_from(new).select("year").where(F.col("year").isNotNull()).distinct()
     latest = current.latest_versions(data.clean_from(upto))
     panel_table = data.panel_for(latest)
-    rows = latest.join(F.broadcast(touched), "year", "left_semi")
+    rows = latest.join(touched, "year", "left_semi")
     enriched = data.enriched_from(rows, panel_table)
-    replace_partitions(enriched, target_path, ("year",), range_keys=WRITE_KEYS)
+    replace_partitions(enriched, target_path, ("year",))
     spark.createDataFrame([(newest,)], "loaded_at timestamp_ntz").write.mode("append") \
         .parquet(state_path)
     return {"mark": newest, "years": sorted(r[0] for r in touched.collect())}

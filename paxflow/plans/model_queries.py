@@ -19,9 +19,6 @@ from paxflow.session import materialize, new_work_dir
 
 log = logging.getLogger(__name__)
 
-# Fitted demand models of this process, per (application, folder, cutoff, seed).
-_FITTED: dict[tuple, models.DemandModel] = {}
-
 
 def economic_effects_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per foreign continent: log-log least-squares elasticity of a country's
@@ -37,15 +34,12 @@ def hierarchical_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fit_demand_model(spark: SparkSession, data_dir: str, cutoff: str, seed: int,
                       model_path: str | None):
-    """Fit (or reuse) the demand model of one folder, cutoff and seed.
+    """Fit the demand model of one folder, cutoff and seed.
 
     The feature table is written once to the shared folder: the forest makes
     many passes over the training rows and scoring reads the held-out rows
     several times, and each would otherwise rebuild the enriched rows.
     """
-    key = (spark.sparkContext.applicationId, data_dir, cutoff, seed)
-    if key in _FITTED and model_path is None:
-        return _FITTED[key]
     data = FlightData(spark, data_dir)
     before = data.clean.where(F.col("data_dte") < F.to_date(F.lit(cutoff)))
     features = materialize(models.route_month_features(data.enriched_from(before)),
@@ -57,7 +51,6 @@ def _fit_demand_model(spark: SparkSession, data_dir: str, cutoff: str, seed: int
              fitted.rmse, fitted.baseline_rmse, fitted.r2, path)
     print(f"demand model: held-out RMSE {fitted.rmse:.3f} "
           f"(training-mean RMSE {fitted.baseline_rmse:.3f}), R2 {fitted.r2:.4f}; model at {path}")
-    _FITTED[key] = fitted
     return fitted
 
 

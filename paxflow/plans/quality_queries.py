@@ -8,13 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paxflow.operators import current, movements, panel, quality, routes
+from paxflow.operators import forecast, movements, panel, quality, routes
+from paxflow.plans import jobs
 from paxflow.plans.data import FlightData
+from paxflow.session import new_work_dir
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows failing validation, each with its sorted reasons."""
-    return quality.quarantine_bad_rows(FlightData(spark, data_dir).raw)
+    """Raw rows failing validation, each with its sorted reasons, as written to a
+    fresh quarantine table; passing rows are written beside it."""
+    path = new_work_dir(spark, "validated")
+    return jobs.route_by_validity(FlightData(spark, data_dir).raw, f"{path}/passed", f"{path}/quarantine")
 
 
 def duplicate_extract_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,8 +32,9 @@ def total_mismatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_route_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest landed version of every route-month report."""
-    return current.latest_versions(FlightData(spark, data_dir).clean)
+    """The latest landed version of every route-month report, merged into a fresh
+    stored table."""
+    return jobs.merge_landed(FlightData(spark, data_dir).clean, new_work_dir(spark, "current"), 0)
 
 
 def restatement_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +105,13 @@ def route_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.route_monthly_series(FlightData(spark, data_dir).clean)
 
 
+def route_forecast(spark: SparkSession, data_dir: str, cutoff: str = "2020-01-01", z: float = 1.96,
+                   span: tuple[int, int] = (2023, 2024)) -> DataFrame:
+    """Expected monthly passengers per airport pair from the trend before the
+    cutoff, and whether the pair lags behind it."""
+    return forecast.route_forecast(FlightData(spark, data_dir).clean, cutoff, z, span)
+
+
 def route_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly weighted edge list of the airport route network."""
     return routes.route_graph_edges(FlightData(spark, data_dir).clean)

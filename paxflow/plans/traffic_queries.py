@@ -46,7 +46,7 @@ def enriched_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows each correction rule rewrote per airport column, with its reason."""
     data = FlightData(spark, data_dir)
-    return audit_corrections(data.raw, data.fixes, chains=data.chains)
+    return audit_corrections(data.raw, data.fixes)
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,6 +183,13 @@ def recovery_by_us_gateway(spark: SparkSession, data_dir: str, base_year: int =
     return calendar.recovery(grid, ["usg_apt"], base_year, threshold)
 
 
+def carrier_recovery(spark: SparkSession, data_dir: str, base_year: int = 2019,
+                     threshold: float = 1.0) -> DataFrame:
+    """Per carrier: deepest drop and first month back."""
+    grid = _continent_grid(spark, data_dir, "carrier")
+    return calendar.recovery(grid, ["carrier"], base_year, threshold)
+
+
 def baseline_forecast(spark: SparkSession, data_dir: str, cutoff: str = "2020-01-01",
                       z: float = 1.96) -> DataFrame:
     """Expected monthly passengers per continent from the cutoff on."""

@@ -1,33 +1,21 @@
-"""Session helpers: the shared work folder and size-checked broadcasts."""
+"""Session helpers: the shared work folder and tables written below it."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a dimension may have to be shipped to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The folder that all executors share: ``spark.checkpoint.dir``, or else a folder
+    of the warehouse.
 
     Intermediate tables, checkpoints and job state live below it, so they survive
-    the loss of any executor. Raises when the session names no such folder.
+    the loss of any executor.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder all executors share"
-        )
-    return path.rstrip("/")
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return (path or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/work").rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
@@ -46,15 +34,3 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     path = new_work_dir(spark, label)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                      rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
-
-    ``rows`` may pass a known row count; otherwise the table is counted, which is
-    cheap for the small dimension tables this is meant for. Above the bound the
-    table is returned unmarked, so the join falls back to a shuffle join.
-    """
-    n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= max_rows else df

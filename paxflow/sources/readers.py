@@ -30,7 +30,8 @@ def read_route_months(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_flight_extracts(spark: SparkSession, paths: Sequence[str] | str,
-                         multi_line: bool = False) -> DataFrame:
+                         multi_line: bool = False,
+                         schema: T.StructType = RAW_ROUTE_MONTHS) -> DataFrame:
     """Read landed extract batches of JSON records.
 
     Fields missing from a record become null; fields outside the declared
@@ -38,7 +39,7 @@ def read_flight_extracts(spark: SparkSession, paths: Sequence[str] | str,
     Batches are appended by column name, duplicates kept.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return (spark.read.schema(RAW_ROUTE_MONTHS)
+    return (spark.read.schema(schema)
             .option("multiLine", multi_line)
             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
             .json(paths))

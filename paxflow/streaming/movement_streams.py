@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from paxflow.operators.traffic import non_null
-from paxflow.streaming.runner import StreamPaths, merge_partitions, run_until_caught_up
+from paxflow.streaming.runner import StreamPaths, merge_partitions, read_merged, run_until_caught_up
 
 MOVEMENTS = T.StructType([
     T.StructField("movement_id", T.LongType()),
@@ -22,6 +22,8 @@ MOVEMENTS = T.StructType([
 ])
 
 DAILY_KEY = ["origin", "day"]
+DAILY = T.StructType([T.StructField("origin", T.StringType()), T.StructField("day", T.DateType()),
+                      T.StructField("flights", T.LongType()), T.StructField("period", T.StringType())])
 
 
 def _replace_keys(old: DataFrame | None, new: DataFrame) -> DataFrame:
@@ -47,9 +49,7 @@ def stream_daily_departures(source: DataFrame, paths: StreamPaths) -> StreamingQ
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         changed = batch.withColumn("period", F.date_format("day", "yyyy-MM")).persist()
         try:
-            merge_partitions(changed, paths.table("daily_departures"),
-                             paths.staging("daily_departures"), "period", _replace_keys,
-                             range_keys=DAILY_KEY)
+            merge_partitions(changed, paths.table("daily_departures"), batch_id, "period", _replace_keys)
         finally:
             changed.unpersist()
 
@@ -59,4 +59,5 @@ def stream_daily_departures(source: DataFrame, paths: StreamPaths) -> StreamingQ
 
 def read_daily_departures(spark, paths: StreamPaths) -> DataFrame:
     """The table kept by :func:`stream_daily_departures`."""
-    return spark.read.parquet(paths.table("daily_departures")).select("origin", "day", "flights")
+    found = read_merged(spark, paths.table("daily_departures"), DAILY, "period")
+    return (spark.createDataFrame([], DAILY) if found is None else found).drop("period")

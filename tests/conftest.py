@@ -9,8 +9,8 @@ from __future__ import annotations
 import math
 import os
 import tempfile
-from collections import Counter
-from datetime import date, datetime
+from datetime import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import SparkSession
@@ -51,38 +51,31 @@ def duckdb_rows(data_dir: str, sql: str):
     return cols, cur.fetchall()
 
 
-def normalize(value):
-    """A comparable form of one cell: floats to 9 significant digits."""
-    if value is None:
-        return None
-    if isinstance(value, bool):
-        return value
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return float(f"{value:.9g}")
-    if isinstance(value, (int,)):
-        return float(f"{value:.9g}") if abs(value) > 2**53 else value
-    if isinstance(value, datetime):
-        return value.replace(tzinfo=None).isoformat()
-    if isinstance(value, date):
-        return value.isoformat()
-    if isinstance(value, (list, tuple)):
-        return tuple(normalize(v) for v in value)
-    return value
+def exact_part(row) -> tuple:
+    """The cells of a row that must match exactly, as sortable text; floats are left out."""
+    return tuple("" if isinstance(v, float) else str(v.replace(tzinfo=None) if isinstance(v, datetime) else v)
+                 for v in row)
 
 
-def as_multiset(rows) -> Counter:
-    return Counter(tuple(normalize(v) for v in r) for r in rows)
+def close(a, b) -> bool:
+    """Equal cells; floats may differ by rounding."""
+    if isinstance(a, (float, Decimal)) and isinstance(b, (float, int, Decimal)):
+        return math.isclose(a, b, rel_tol=1e-8, abs_tol=1e-6) or (math.isnan(a) and math.isnan(b))
+    if isinstance(a, (list, tuple)) and isinstance(b, (list, tuple)):
+        return len(a) == len(b) and all(map(close, a, b))
+    if isinstance(a, datetime) and isinstance(b, datetime):
+        return a.replace(tzinfo=None) == b.replace(tzinfo=None)
+    return a == b
 
 
 def assert_same_rows(spark_df, cols, expected_rows):
     """Spark rows equal the expected rows as multisets, in the same columns."""
     assert spark_df.columns == cols, (spark_df.columns, cols)
-    got = as_multiset(tuple(r) for r in spark_df.collect())
-    want = as_multiset(expected_rows)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} expected rows missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} unexpected rows, e.g. {list(extra)[:3]}")
+
+    def ordered(rows):
+        return sorted(map(tuple, rows), key=lambda r: (exact_part(r), [
+            (v is None, 0 if v is None else v) for v in r if v is None or isinstance(v, float)]))
+    got, want = ordered(spark_df.collect()), ordered(expected_rows)
+    assert len(got) == len(want), f"{len(got)} rows instead of {len(want)}"
+    wrong = [(a, b) for a, b in zip(got, want, strict=True) if not all(map(close, a, b))]
+    assert not wrong, f"{len(wrong)} rows differ, e.g. {wrong[:2]}"
