@@ -25,10 +25,11 @@ import regex
 from pyspark.sql import DataFrame
 
 from paxflow.llm.batches import keyed_texts, map_texts
+from paxflow.llm.text_arrays import chunks
 
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 NEVER = 2**62
-MEMO_ENTRIES = 200_000
+MEMO_ENTRIES = 120_000
 LONG_WORD = 60
 END = "\x00"
 
@@ -288,7 +289,7 @@ def encode_texts(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
         bpe = load(definition.value)
 
         def work(doc_ids, texts):
-            found = bpe.encode(texts)
+            found = [x for part in chunks(map(len, texts)) for x in bpe.encode(texts[part])]
             borders = np.cumsum([0, *(len(ids) for ids, _ in found)], dtype=np.int32)
             flat = np.concatenate([np.empty(0, np.int32), *(ids for ids, _ in found)])
             return doc_ids, pa.ListArray.from_arrays(borders, flat), [text for _, text in found]
