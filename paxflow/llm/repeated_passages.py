@@ -142,9 +142,10 @@ def compare_windows(docs: DataFrame, marks: DataFrame) -> DataFrame:
             value, ids, rows, at = map(np.concatenate, columns)
             # Within the batch, all but the earliest document are known to repeat.
             order = np.lexsort((ids, value))
-            value, ids, rows, at = value[order], ids[order], rows[order], at[order]
-            first = np.concatenate(([True], value[1:] != value[:-1]))[:len(value)]
-            repeats = ids > ids[np.flatnonzero(first)][np.cumsum(first) - 1] if len(ids) else first
+            first = np.concatenate(([True], np.diff(value[order]) != 0))[:len(value)]
+            repeats = np.zeros(len(value), bool)
+            repeats[order] = ids[order] > ids[order][np.flatnonzero(first)][np.cumsum(first) - 1]
+            value = pa.array(value, mask=repeats)  # no longer needed
             return value, ids, rows, at, repeats
         return work
 
