@@ -1,15 +1,20 @@
 """Removing passages that an earlier document already holds, byte by byte.
 
 A byte goes if a string of ``LENGTH`` bytes around it also occurs in a document with
-a smaller id. Comparing every position of a corpus would move many times its
-size, so positions are compared in three steps, all with polynomial prefix hashes
-that give the hash of any substring at once:
+a smaller id. Sorting the suffixes at every position of a corpus would move many
+times its size, so few positions are sorted:
 
 1. In each window of ``LENGTH`` bytes, the short string with the smallest hash is an
    anchor. Equal windows have equal anchors, so only anchors are compared first.
+   Polynomial prefix hashes give the hash of any substring at once.
 2. An anchor whose whole surroundings equal those of an earlier document's
    settles all windows around it.
-3. Where surroundings differ, at the edges of a passage, each window is compared.
+3. Where surroundings differ, at the edges of a passage, the suffixes at the anchors
+   are sorted. Neighbours in that order tell how far a common passage can reach,
+   and only windows within that reach are compared one by one.
+
+Two strings count as equal if two 64-bit hashes agree: one of the anchor, one of
+the surroundings or the window.
 """
 
 from __future__ import annotations
@@ -18,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paxflow.llm.batches import keyed_texts, map_texts
@@ -68,14 +73,6 @@ class Anchors:
         return (np.maximum(self.at - SPAN + 1, self.ends[self.text]),
                 np.minimum(self.at + LENGTH, self.ends[self.text + 1]))
 
-    def windows(self, anchors: np.ndarray) -> np.ndarray:
-        """The starts of the windows that have one of these anchors."""
-        starts = (anchors[:, None] - np.arange(SPAN)).reshape(-1)
-        owner = np.repeat(anchors, SPAN)
-        good = (starts >= 0) & (starts < len(self.smallest))
-        starts, owner = starts[good], owner[good]
-        return np.unique(starts[self.smallest[starts] == self.short[owner]])
-
 
 def find_anchors(docs: DataFrame) -> DataFrame:
     """``anchor`` and ``around`` (hashes), ``doc_id``, ``which`` and byte position ``at``."""
@@ -98,7 +95,8 @@ def find_anchors(docs: DataFrame) -> DataFrame:
 
 def compare_anchors(anchors: DataFrame) -> DataFrame:
     """``doc_id``, ``which``, ``at`` and ``settled`` of the anchors that matter: settled ones lie in
-    surroundings that an earlier document has too; the others need a closer look.
+    surroundings that an earlier document has too; the others need a closer look. Where a
+    document repeats its own surroundings, one look is enough: a row with null marks the repeat.
 
     Rows arrive sorted. A run of equal anchors that a batch cuts in two gets a
     closer look, which never changes the result.
@@ -115,46 +113,93 @@ def compare_anchors(anchors: DataFrame) -> DataFrame:
             kinds[[0, -1]] = 2
             earliest = doc_id[np.flatnonzero(first)][np.cumsum(first) - 1]
             settled = doc_id > earliest
-            keep = pa.array(settled | first & (kinds[group] > 1))
+            own_repeat = ~first & ~settled & np.append(False, first[:-1])
+            keep = pa.array(settled | (first | own_repeat) & (kinds[group] > 1))
             yield pa.RecordBatch.from_arrays(
-                [*(batch[c] for c in ("doc_id", "which", "at")), pa.array(settled)],
+                [*(batch[c] for c in ("doc_id", "which", "at")), pa.array(settled, mask=own_repeat)],
                 ["doc_id", "which", "at", "settled"]).filter(keep)
     order = ["anchor", "around", "doc_id"]
     return (anchors.repartitionByRange(*order).sortWithinPartitions(*order)
             .mapInArrow(run, "doc_id long, which long, at int, settled boolean"))
 
 
-def compare_windows(docs: DataFrame, marks: DataFrame) -> DataFrame:
-    """``doc_id``, ``which`` and start ``at`` of the windows that an earlier document has too, among
-    those around the unsettled anchors in ``marks``."""
+def cut_suffixes(docs: DataFrame, marks: DataFrame) -> DataFrame:
+    """The texts around the unsettled anchors in ``marks``: ``after`` begins with the anchor
+    and is ``LENGTH`` bytes long, ``before`` holds the bytes in front of it, last one first."""
     def make():
         def work(doc_ids, texts, which, marks):
-            columns = [[], [], [], []]
-            for part in chunks(map(len, texts)):
-                found = Anchors(texts[part])
-                anchors = [np.array(m, np.int64) + a for m, a in zip(marks[part], found.ends, strict=False)]
-                starts = found.windows(np.concatenate([np.empty(0, np.int64), *anchors]))
-                text = np.searchsorted(found.ends, starts, "right") - 1
-                columns[0].append(mix(found.hashes.of(starts, LENGTH)).view(np.int64))
-                columns[1].append(np.array(doc_ids[part], np.int64)[text])
-                columns[2].append(np.array(which[part], np.int64)[text])
-                columns[3].append(starts - found.ends[text])
-            value, ids, rows, at = map(np.concatenate, columns)
-            # Within the batch, all but the earliest document are known to repeat.
-            order = np.lexsort((ids, value))
-            first = np.concatenate(([True], np.diff(value[order]) != 0))[:len(value)]
-            repeats = np.zeros(len(value), bool)
-            repeats[order] = ids[order] > ids[order][np.flatnonzero(first)][np.cumsum(first) - 1]
-            value = pa.array(value, mask=repeats)  # no longer needed
-            return value, ids, rows, at, repeats
+            rows = [(i, w, at, t[at:at + LENGTH], t[max(0, at - SPAN + 1):at][::-1])
+                    for i, t, w, found in zip(doc_ids, texts, which, marks, strict=True) for at in found]
+            return tuple(zip(*rows, strict=True)) or None
         return work
-
     open_marks = marks.where("not settled").groupBy(*ROW).agg(F.collect_set("at").alias("marks"))
-    windows = materialize(map_texts(docs.join(open_marks, ROW).select("doc_id", "text", "which", "marks"),
-                                    "value long, doc_id long, which long, at int, repeats boolean", make), "windows")
-    earliest = F.min("doc_id").over(Window.partitionBy("value"))
-    late = windows.where("not repeats").withColumn("earliest", earliest).where("doc_id > earliest")
-    return windows.where("repeats").select(*ROW, "at").unionByName(late.select(*ROW, "at"))
+    return map_texts(docs.join(open_marks, ROW).select("doc_id", "text", "which", "marks"),
+                     "doc_id long, which long, at int, after binary, before binary", make)
+
+
+def padded(values: pa.Array) -> np.ndarray:
+    """Strings of up to ``LENGTH`` bytes as the rows of a matrix."""
+    return np.frombuffer(b"".join(v.ljust(LENGTH, b"\0") for v in values.to_pylist()), np.uint8).reshape(-1, LENGTH)
+
+
+def common_extension(suffixes: np.ndarray) -> np.ndarray:
+    """How many first bytes each sorted suffix shares with any other, at most.
+
+    In sorted order no suffix shares more than a neighbour does. The outer two have
+    neighbours elsewhere and count as wholly shared, which costs work but changes no result.
+    """
+    equal = suffixes[1:] == suffixes[:-1]
+    shared = np.where(equal.all(1), LENGTH, equal.argmin(1))
+    return np.maximum(np.append(LENGTH, shared), np.append(shared, LENGTH))
+
+
+def compare_suffixes(suffixes: DataFrame) -> DataFrame:
+    """Hashes of the windows that may occur twice: ``anchor``, ``value``, ``doc_id``, ``which`` and start ``at``.
+
+    Suffixes are sorted once forwards and once backwards from their anchor. What
+    neighbours have in common bounds how far a shared window can reach to either side.
+    """
+    def forwards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                shared = common_extension(padded(batch["after"]))
+                yield batch.append_column("shared", pa.array(shared, pa.int32())).filter(pa.array(shared >= ANCHOR))
+
+    def backwards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            before, after = batch["before"].to_pylist(), batch["after"].to_pylist()
+            most = np.minimum(common_extension(padded(batch["turned"])) - ANCHOR, [len(b) for b in before])
+            least = LENGTH - np.minimum(batch["shared"].to_numpy(), [len(a) for a in after])
+            row, left = np.nonzero((np.arange(SPAN) >= least[:, None]) & (np.arange(SPAN) <= most[:, None]))
+            width = SPAN - 1 + LENGTH
+            hashes = ByteHashes(b"".join(b[::-1].rjust(SPAN - 1, b"\0") + a.ljust(LENGTH, b"\0")
+                                         for b, a in zip(before, after, strict=True)))
+            middle = row * width + SPAN - 1
+            yield pa.RecordBatch.from_arrays([
+                pa.array(mix(hashes.of(middle, ANCHOR)).view(np.int64)),
+                pa.array(mix(hashes.of(middle - left, LENGTH)).view(np.int64)),
+                *(batch[c].take(pa.array(row)) for c in ROW),
+                pa.array(batch["at"].to_numpy()[row] - left, pa.int32())], ["anchor", "value", *ROW, "at"])
+
+    def in_order(rows: DataFrame, suffix: str) -> DataFrame:
+        order = [suffix, *ROW, "at"]  # the id splits a suffix that very many documents hold
+        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+    ahead = in_order(suffixes, "after").mapInArrow(
+        forwards, "doc_id long, which long, at int, after binary, before binary, shared int")
+    turned = F.concat(F.substring("after", 1, ANCHOR), "before")
+    return in_order(ahead.withColumn("turned", turned), "turned").mapInArrow(
+        backwards, "anchor long, value long, doc_id long, which long, at int")
+
+
+def late_windows(windows: DataFrame) -> DataFrame:
+    """``doc_id``, ``which`` and start ``at`` of the windows that an earlier document has too."""
+    key = ["anchor", "value"]
+    earliest = (windows.groupBy(*key).agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest"))
+                .where("earliest < latest").drop("latest"))
+    return windows.join(earliest, key).where("doc_id > earliest").select(*ROW, "at")
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -175,17 +220,26 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     rows = rows.join(repeated, F.col("doc_id") == F.col("again"), "left").select("doc_id", "text", which.alias("which"))
     named = rows.where("doc_id is not null")
     marks = materialize(compare_anchors(find_anchors(named)), "anchors")
-    windows = compare_windows(named, marks)
-    spans = (marks.where("settled").select(*ROW, F.col("at").alias("around"), F.lit(None).cast("int").alias("at"))
-             .unionByName(windows.select(*ROW, F.lit(None).cast("int").alias("around"), "at"))
-             .groupBy(*ROW).agg(F.collect_list("around").alias("around"), F.collect_list("at").alias("at")))
+    suffixes = materialize(cut_suffixes(named, marks), "suffixes")
+    windows = late_windows(materialize(compare_suffixes(suffixes), "windows"))
+    nothing = F.lit(None).cast("int")
+    spans = (marks.where("settled or settled is null")
+             .select(*ROW, F.when(F.col("settled"), F.col("at")).alias("around"), nothing.alias("at"),
+                     F.col("settled").isNull().alias("own_repeats"))
+             .unionByName(windows.select(*ROW, nothing.alias("around"), "at", F.lit(False).alias("own_repeats")))
+             .groupBy(*ROW).agg(F.collect_list("around").alias("around"), F.collect_set("at").alias("at"),
+                                F.max("own_repeats").alias("own_repeats")))
 
     def make():
-        def work(doc_ids, texts, _, around, at):
+        def work(doc_ids, texts, _, around, at, own_repeats):
             out = []
-            for text, anchors, starts in zip(texts, around, at, strict=True):
+            for text, anchors, starts, again in zip(texts, around, at, own_repeats, strict=True):
                 edge = np.zeros(len(text) + 1, np.int64)
                 anchors, starts = np.array(anchors or [], np.int64), np.array(starts or [], np.int64)
+                if again and len(starts):
+                    hashes = ByteHashes(text)
+                    every = hashes.of(np.arange(len(text) - LENGTH + 1), LENGTH)
+                    starts = np.flatnonzero(np.isin(every, every[starts]))
                 np.add.at(edge, np.concatenate((np.maximum(anchors - SPAN + 1, 0), starts)), 1)
                 np.add.at(edge, np.minimum(np.concatenate((anchors, starts)) + LENGTH, len(text)), -1)
                 gone = np.cumsum(edge)[:-1] > 0
@@ -194,5 +248,5 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             return doc_ids, *zip(*out, strict=True)
         return work
     return map_texts(rows.join(materialize(spans, "passages"), ROW, "left")
-                     .select("doc_id", "text", "which", "around", "at"),
+                     .select("doc_id", "text", "which", "around", "at", "own_repeats"),
                      "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary", make)
