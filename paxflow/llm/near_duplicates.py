@@ -31,6 +31,8 @@ ROWS = 2                  # minimum hashes in a key
 HASHES = 2 * COLLECTION * ROWS
 SKETCH = 48               # four-bit samples kept of further minimum hashes
 LEAST_EQUAL = 22          # of the samples; a pair at the threshold has 37 on average
+BITMAPS = 512             # pieces of the key filter, 2 MB in all
+BITMAP_BITS = 32768       # in each piece, as Spark's bitmap functions make them
 _FACTORS = mix(np.arange(1, SKETCH + HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -119,6 +121,25 @@ def likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
             .select("a", "b", equal.alias("equal")).where(F.col("equal") >= LEAST_EQUAL))
 
 
+def texts_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose ``node`` is in ``nodes``.
+
+    A bitmap of hashed nodes first drops most other rows where they are read, so
+    their texts are not shuffled. It has ``BITMAPS`` pieces of 4 KB at most, however
+    many nodes there are; the join decides on what it lets through.
+    """
+    def with_place(rows: DataFrame) -> DataFrame:
+        place = F.pmod(F.xxhash64("node"), F.lit(BITMAPS * BITMAP_BITS))
+        return rows.select("*", F.floor(place / BITMAP_BITS).cast("int").alias("piece"),
+                           (place % BITMAP_BITS).cast("int").alias("place"))
+
+    bitmaps = with_place(nodes).groupBy("piece").agg(F.bitmap_construct_agg("place").alias("bits"))
+    byte = "cast(conv(hex(substring(bits, cast(place div 8 as int) + 1, 1)), 16, 10) as int)"
+    likely_rows = (with_place(texts).join(F.broadcast(materialize(bitmaps, "node-bitmaps")), "piece")
+                   .where(f"shiftright({byte}, place % 8) & 1 = 1").select(texts.columns))
+    return materialize(likely_rows, "likely-texts").join(nodes, "node", "left_semi")
+
+
 def confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets have ``percent`` of their union in common."""
     def run(batches):
@@ -157,9 +178,8 @@ def group_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     nodes = materialize(usable.join(owners, "digest").where("doc_id = node").drop("doc_id"), "distinct-sketches")
     pairs = materialize(likely(neighbours(table_places(nodes)), nodes), "candidates")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = materialize(
-        docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string").cast("binary").alias("text"))
-        .join(ends, "node", "left_semi"), "candidate-texts")
+    every = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string").cast("binary").alias("text"))
+    texts = materialize(texts_of(every, ends), "candidate-texts")
 
     # One link to the most similar neighbour joins most groups. The remaining
     # candidates matter only where they would connect two groups.
