@@ -62,6 +62,17 @@ def calibrate(features: np.ndarray, good: np.ndarray) -> list[float]:
     return weights.tolist()
 
 
+def choose_examples(docs: DataFrame, labels: DataFrame, n_examples: int = EXAMPLES) -> DataFrame:
+    """``text`` and ``quality`` of up to ``n_examples`` labelled documents of each kind.
+
+    They are chosen by the hash of their id from ``labels`` alone, so the join broadcasts
+    twice that many ids at most and moves no other texts.
+    """
+    kinds = [labels.where(F.col("quality") == quality).select("doc_id", "quality").distinct()
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(n_examples) for quality in (1, 0)]
+    return docs.select("doc_id", "text").join(F.broadcast(kinds[0].unionByName(kinds[1])), "doc_id").drop("doc_id")
+
+
 def fit_model(examples: DataFrame, n_examples: int = EXAMPLES) -> CompressionModel:
     """Learn from ``text`` and ``quality`` (1 good, 0 bad).
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxflow.llm.bpe import encode_texts
-from paxflow.llm.compression_quality import fit_model, score_quality
+from paxflow.llm.compression_quality import choose_examples, fit_model, score_quality
 from paxflow.llm.contamination import find_leaks
 from paxflow.llm.near_duplicates import group_duplicates
 from paxflow.llm.personal_data import find_personal_data
@@ -81,7 +81,7 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = table(spark, data_dir, "labels").where(~held_out).select("doc_id", "quality")
-    scored = score_quality(docs, fit_model(docs.select("doc_id", "text").join(labels, "doc_id")))
+    scored = score_quality(docs, fit_model(choose_examples(docs, labels)))
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
