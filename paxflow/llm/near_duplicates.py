@@ -6,9 +6,14 @@ the second names a place in one hash table. So 40 minimum hashes fill 100 tables
 that would otherwise take 400.
 
 Inside a table place, documents are sorted by a sketch of their other minimum
-hashes and only neighbours become candidates. Their number therefore follows the
+hashes and neighbours become candidates. Their number therefore follows the
 number of documents, however many share a place. Candidates are confirmed on the
 full shingle sets, and confirmed links are joined into groups.
+
+Where many documents share a template without being linked, they sort between the
+two ends of a real link. So groups that have similar neighbours outside are then
+searched without sampling, by their rarest shingles: two linked documents differ in
+so few shingles that they must share one of these, and a template is not among them.
 """
 
 from __future__ import annotations
@@ -159,6 +164,62 @@ def confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b").join(b, "b").join(a, "a").mapInArrow(run, "a long, b long")
 
 
+def rare_shingles(texts: DataFrame, percent: int) -> DataFrame:
+    """The shingles by which a linked document can be found, rarest first.
+
+    ``texts`` has ``node``, ``text`` and ``group``; a node may have several texts.
+    Returns ``shingle``, ``node``, ``group``, ``size`` (of the set), ``at`` (the place
+    in the order, from 0) and ``short``: whether a partner of the same size or larger
+    can be found by it. Shingles of one text alone come first in the order and are
+    left out.
+    """
+    def make():
+        def work(nodes, groups, keys, texts):
+            found = list(shingle_sets(texts))
+            sizes = np.array([len(x) for x in found])
+            return (*(np.repeat(np.array(c, np.int64), sizes) for c in (nodes, groups, keys, sizes)),
+                    np.concatenate(found).view(np.int64))
+        return work
+
+    keyed = texts.select("node", "group", F.xxhash64("text").alias("key"), F.col("text").cast("string").alias("text"))
+    every = materialize(map_texts(keyed, "node long, group long, key long, size long, shingle long", make), "shingles")
+    shared = every.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Of its own shingles, a document can miss this many in a link with a smaller
+    # one, and this many in a link with one that is not smaller.
+    missed = F.expr(f"size * {100 - percent} div 100")
+    missed_short = F.expr(f"size * {100 - percent} div {100 + percent}")
+    listed = every.join(shared, "shingle").groupBy("node", "group", "key", "size").agg(
+        F.array_sort(F.collect_set(F.struct("n", "shingle"))).alias("found"))
+    alone = F.col("size") - F.size("found")
+    return (listed.withColumn("alone", alone).where(F.col("alone") <= missed)
+            .select("node", "group", "size", "alone", F.posexplode(
+                F.slice("found", F.lit(1), (missed + 1 - F.col("alone")).cast("int"))).alias("i", "x"))
+            .select(F.col("x.shingle").alias("shingle"), "node", "group", "size", (F.col("alone") + F.col("i")).alias("at"))
+            .withColumn("short", F.col("at") <= missed_short))
+
+
+def links_by_rare_shingles(texts: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs ``(a, b)``, a < b, that include every link between two groups."""
+    rare = materialize(rare_shingles(texts, percent), "rare-shingles")
+    x, y = (rare.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "group", "size", "at")), "short")
+            for side in "xy")
+    # What can still be in common, this shingle being the first that is.
+    most = F.least(F.col("size_x") - F.col("at_x"), F.col("size_y") - F.col("at_y"))
+    return (x.where("short").drop("short").join(y.drop("short"), "shingle")
+            .where("group_x != group_y and (size_x < size_y or size_x = size_y and node_x < node_y)")
+            .where((100 + percent) * most >= percent * (F.col("size_x") + F.col("size_y")))
+            .select(F.least("node_x", "node_y").alias("a"), F.greatest("node_x", "node_y").alias("b")).distinct())
+
+
+def between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose ends are in different groups, with ``group_a`` and ``group_b``.
+    A node without a group is one of its own."""
+    for end in "ab":
+        named = groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
+        pairs = pairs.join(named, end, "left").withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
+    return pairs.where("group_a != group_b")
+
+
 def group_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Group documents that are linked, directly or over others, by near-equal text.
 
@@ -186,18 +247,23 @@ def group_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     first = pairs.groupBy("b").agg(F.max_by("a", F.struct("equal", "a")).alias("a"))
     links = materialize(confirm(first, texts, percent), "links")
     groups = materialize(component_labels(links), "groups")
-    a = groups.select(F.col("node").alias("a"), F.col("component").alias("group_a"))
-    b = groups.select(F.col("node").alias("b"), F.col("component").alias("group_b"))
-    apart = (pairs.join(a, "a", "left").join(b, "b", "left")
-             .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b"))
-             .join(first, ["a", "b"], "left_anti"))
+    apart = between_groups(pairs, groups).join(first, ["a", "b"], "left_anti")
     more = materialize(confirm(apart, texts, percent), "links")
     # A doc_id with several texts ties their groups together.
     spread = usable.groupBy("doc_id").agg(F.min("digest").alias("x"), F.max("digest").alias("y")).where("x != y")
     twice = materialize(usable.join(spread.select("doc_id"), "doc_id").join(owners, "digest")
                         .select(F.col("doc_id").alias("a"), F.col("node").alias("b")), "repeated-ids")
     stars = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    final = materialize(component_labels(stars.unionByName(more).unionByName(twice)), "groups")
+    groups = materialize(component_labels(stars.unionByName(more).unionByName(twice)), "groups")
+
+    # Candidates between groups that are no links show where others may hide links.
+    crowded = between_groups(pairs, groups).select(F.explode(F.array("group_a", "group_b")).alias("group")).distinct()
+    members = (texts.join(groups, "node", "left").select("node", "text", F.coalesce("component", "node").alias("group"))
+               .join(crowded, "group", "left_semi"))
+    hidden = materialize(links_by_rare_shingles(members, percent), "candidates")
+    last = materialize(confirm(hidden, texts, percent), "links")
+    stars = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    final = materialize(component_labels(stars.unionByName(last)), "groups")
 
     named = owners.join(final, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component_id"))
