@@ -17,11 +17,19 @@ from pyspark.sql import functions as F
 
 ASSIGNED = (r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""")
 KINDS = ("assign", "access", "hex", "mixed", "digits")
-# Candidate class: pattern, window length, least entropy in bits per character.
+# Letters of one case with digits, as in base32; hexadecimal strings are no part of it.
+ONE_CASE = r"^(?=.*[G-Zg-z])([A-Z0-9]+|[a-z0-9]+)=*$"
+# Candidate class: pattern, then window length and least entropy in bits per character,
+# in general and for strings of one case. Shorter strings than the first window have the
+# next. About one random key in a hundred stays below these limits.
 CLASSES = {
-    "mixed": (r"[A-Za-z0-9+/_=-]{24,}", 24, 3.9),
-    "digits": (r"[0-9A-F]{24,}", 24, 3.2),
+    "mixed": (r"[A-Za-z0-9+/_=-]{16,}", ((24, 3.9, 3.5), (16, 3.3, 3.05))),
+    "digits": (r"[0-9A-F]{24,}", ((24, 3.2, 3.2),)),
 }
+# Short strings made of words, numbers and short codes, such as names in programs and paths.
+ORDINARY = (r"^([-_/=+]*([A-Z]?[a-z]{3,}([0-9]{1,4}(?![a-z]))?|[A-Z]{3,}([0-9]{1,4}(?![A-Z]([^a-z]|$)))?"
+            r"|(?<![A-Za-z0-9])([A-Za-z]{0,2}[0-9]+[A-Za-z]{0,2}|[A-Za-z]{1,2})(?![a-z0-9])"
+            r"|[A-Z][a-z][0-9]?(?![a-z0-9])))+[-_/=+]*$")
 # Identifiers, sample values and plain words that are no credentials.
 ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
            r"|(?i:example|sample|placeholder|changeme|dummy|0123456789|abcdefghij)"
@@ -95,17 +103,22 @@ def find_secrets(docs: DataFrame) -> DataFrame:
                     matches(F.col("text"), "[0-9a-f]{24,}", 2))
     rows = rows.withColumn("base", base)
 
-    def secret(window: int, least: float) -> Callable[[Column], Column]:
+    def secret(limits: tuple[tuple[int, float, float], ...]) -> Callable[[Column], Column]:
         def judge(s: Column) -> Column:
             word = F.substring(F.col("text"), s["start"] + 1, s["end"] - s["start"])
             apart = ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-            return apart & ~word.rlike(ALLOWED) & (highest_entropy(word, window) >= least)
+            high = F.lit(False)
+            for window, least, least_one_case in reversed(limits):
+                enough = highest_entropy(word, window) >= F.when(word.rlike(ONE_CASE), least_one_case).otherwise(least)
+                high = F.when(s["end"] - s["start"] >= window, enough if window >= 24 else ~word.rlike(ORDINARY) & enough
+                              ).otherwise(high)
+            return apart & ~word.rlike(ALLOWED) & high
         return judge
 
     added = []
-    for kind, (pattern, window, least) in CLASSES.items():
+    for kind, (pattern, limits) in CLASSES.items():
         rows = rows.withColumn(kind, matches(F.col("text"), pattern, KINDS.index(kind)))
-        added.append(F.filter(kind, secret(window, least)))
+        added.append(F.filter(kind, secret(limits)))
     names = F.array(*map(F.lit, KINDS))
     spans = F.transform(F.array_sort(F.concat("base", *added)), lambda s: F.struct(
         F.get(names, s["rank"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
