@@ -12,10 +12,11 @@ confirmed on the full shingle sets.
 from __future__ import annotations
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paxflow.llm.batches import keyed_texts, map_texts
+from paxflow.llm.batches import keyed_texts, map_texts, text_function
 from paxflow.llm.text_arrays import encode, mix, shingle_sets
 
 BLOCK_BYTES = 32 << 20
@@ -70,6 +71,14 @@ def item_blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
     return [items.where(part == i) for i in range(n)]
 
 
+def broadcast_blocks(items: DataFrame, block_bytes: int) -> list[Broadcast]:
+    """The ``(item_id, text)`` tuples of each block; a null text is empty."""
+    items = items.select(F.col("item_id").cast("long").alias("item_id"),
+                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    context = items.sparkSession.sparkContext
+    return [context.broadcast([tuple(r) for r in block.collect()]) for block in item_blocks(items, block_bytes)]
+
+
 def find_leaks(docs: DataFrame, items: DataFrame, percent: int = 75,
                block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Every pair of a document and a test item that it contains.
@@ -81,12 +90,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, percent: int = 75,
     broadcast in blocks of about ``block_bytes`` of text, each compared with all
     documents, so a larger test set means more passes, not more memory.
     """
-    items = items.select(F.col("item_id").cast("long").alias("item_id"),
-                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     found = None
-    for block in item_blocks(items, block_bytes):
-        rows = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in block.collect()])
-
+    for rows in broadcast_blocks(items, block_bytes):
         def make(rows=rows):
             index = ItemIndex(rows.value, percent)
 
@@ -102,7 +107,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, percent: int = 75,
     return found
 
 
-def drop_leaked(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that contain no test item, with all their columns."""
-    leaked = find_leaks(docs, items).select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(leaked, docs["doc_id"] == leaked["leaked_id"], "left_anti")
+def drop_leaked(docs: DataFrame, items: DataFrame, percent: int = 75) -> DataFrame:
+    """The documents that contain no test item, with all their columns.
+
+    Each row is judged by its own text, so rows without a ``doc_id`` count too.
+    """
+    for rows in broadcast_blocks(items, BLOCK_BYTES):
+        def make(rows=rows):
+            index = ItemIndex(rows.value, percent)
+            return lambda texts: [(bool(index.search(found)),) for found in shingle_sets(texts)]
+        docs = docs.where(~text_function("leaked boolean", make)(F.col("text"))["leaked"])
+    return docs
