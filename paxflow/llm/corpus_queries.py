@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from paxflow.llm.bpe import encode_texts
 from paxflow.llm.compression_quality import choose_examples, fit_model, score_quality
 from paxflow.llm.contamination import find_leaks
+from paxflow.llm.embedding_whitening import whitened_components
 from paxflow.llm.near_duplicates import group_duplicates
 from paxflow.llm.personal_data import find_personal_data
 from paxflow.llm.quality_rules import measure_quality, trusted_documents
@@ -104,3 +105,8 @@ def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     return measure_quality(docs, trusted_documents(docs, table(spark, data_dir, "labels"))).select(
         F.col("doc_id").cast("long").alias("doc_id"), "quality.*")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding."""
+    return whitened_components(table(spark, data_dir, "embeddings"))
