@@ -16,15 +16,13 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paxflow.llm.batches import text_function
-from paxflow.llm.text_arrays import ByteHashes, mix
+from paxflow.llm.text_arrays import ByteHashes, encode, mix
 
 STRETCH = 16
 INNER = 9      # STRETCH - INNER + 1 inner strings, a power of two
@@ -87,16 +85,17 @@ def likeness(one: str, other: str, size: int = ANCHORS) -> float:
 
 def fingerprint_of(text: Column) -> Column:
     """The fingerprint of a whole text column. Null counts as empty, and an empty text has an empty one."""
-    return text_function("value string", lambda: lambda texts: [(fingerprint(t),) for t in texts])(text)["value"]
+    @F.arrow_udf("string")
+    def apply(texts: pa.Array) -> pa.Array:
+        return pa.array([fingerprint(encode(t.as_py())) for t in texts], pa.string())
+    return apply(text.cast("string"))
 
 
 def likeness_of(one: Column, other: Column) -> Column:
     """:func:`likeness` of two fingerprint columns; null counts as empty."""
     @F.arrow_udf("double")
-    def apply(parts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for left, right in parts:
-            yield pa.array([likeness(a or "", b or "") for a, b in zip(left.to_pylist(), right.to_pylist(), strict=True)],
-                           pa.float64())
+    def apply(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array([likeness(a.as_py() or "", b.as_py() or "") for a, b in zip(left, right, strict=True)], pa.float64())
     return apply(one, other)
 
 
