@@ -18,6 +18,8 @@ from paxflow.llm.text_arrays import BLANKS, Words, chunks
 
 BINS = 1 << 16
 THRESHOLD = -0.12
+TRUSTED = 50_000         # documents that stand for trusted text, at most
+CHUNK_BYTES = 1 << 18    # texts handled at a time; temporary arrays take some hundred bytes for each
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 
@@ -35,7 +37,7 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
         total = np.zeros(BINS, np.int64)
 
         def work(texts):
-            for part in chunks(map(len, texts)):
+            for part in chunks(map(len, texts), CHUNK_BYTES):
                 words = Words(texts[part])
                 for i in range(len(words.first) - 1):
                     np.add.at(total, ngram_bins(words, i), 1)
@@ -100,7 +102,7 @@ def measure_quality(docs: DataFrame, trusted: DataFrame, threshold: float = THRE
 
     def work(texts):
         out = []
-        for part in chunks(map(len, texts)):
+        for part in chunks(map(len, texts), CHUNK_BYTES):
             words = Words(texts[part])
             runs = words.windows(8)
             lead = (words.data & 0xC0) != 0x80
@@ -115,10 +117,15 @@ def measure_quality(docs: DataFrame, trusted: DataFrame, threshold: float = THRE
     return docs.withColumn("quality", quality(F.col("text")))
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that are labelled good and nowhere labelled bad."""
-    good = labels.groupBy("doc_id").agg(F.min("quality").alias("least")).where("least = 1").select("doc_id")
-    return docs.join(good, "doc_id", "left_semi")
+def trusted_documents(docs: DataFrame, labels: DataFrame, n_trusted: int = TRUSTED) -> DataFrame:
+    """Up to ``n_trusted`` documents that are labelled good and nowhere labelled bad.
+
+    They are chosen by the hash of their id from ``labels`` alone, so the join broadcasts that many
+    ids at most and moves no texts.
+    """
+    good = labels.groupBy("doc_id").agg(F.min("quality").alias("least")).where("least = 1 and doc_id is not null")
+    chosen = good.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(n_trusted)
+    return docs.join(F.broadcast(chosen), "doc_id", "left_semi")
 
 
 def keep_good(docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
