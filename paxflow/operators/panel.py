@@ -23,14 +23,15 @@ from paxflow.sources.readers import indicator_year_columns, read_indicators
 def unpivot_indicators(feed: DataFrame, row_id: bool = True) -> DataFrame:
     """Wide feed to ``(row_id, economy, series, year, value)``; null cells kept.
 
-    ``row_id`` identifies the feed row a value came from, so each row can be filled
-    on its own. Exact repeats of a row are numbered and stay rows of their own.
+    ``row_id`` numbers the feed rows of one (economy, series), so each row can be filled
+    on its own. Rows that differ only in where their nulls lie, and exact repeats, stay
+    rows of their own.
     """
     years = indicator_year_columns(feed)
     wide = feed.select("economy", "series", *years)
     if row_id:
-        repeat = F.row_number().over(Window.partitionBy(*wide.columns).orderBy(F.lit(1)))
-        wide = wide.withColumn("row_id", F.struct(F.xxhash64(*wide.columns), repeat))
+        number = F.row_number().over(Window.partitionBy("economy", "series").orderBy(*years))
+        wide = wide.withColumn("row_id", F.struct("economy", "series", number))
     ids = ["row_id", "economy", "series"] if row_id else ["economy", "series"]
     long = wide.select(*ids, *[F.col(c).cast("string") for c in years]).unpivot(
         ids, years, "label", "text")

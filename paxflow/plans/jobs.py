@@ -39,16 +39,16 @@ def write_enriched(data: FlightData, output_path: str) -> DataFrame:
     return written
 
 
-def read_arrays(spark: SparkSession, path: str, unreadable_path: str) -> DataFrame:
+def read_arrays(spark: SparkSession, paths: Sequence[str], unreadable_path: str) -> DataFrame:
     """Records of files that each hold one JSON array over many lines.
 
-    A file that cannot be read to its end adds no record. Its name is written to
-    ``unreadable_path``.
+    A file that cannot be read to its end adds no record. The names of these files replace
+    the list at ``unreadable_path``, so a file that was repaired since the last run counts.
     """
     schema = T.StructType([*RAW_ROUTE_MONTHS.fields, T.StructField("_corrupt_record", T.StringType())])
-    rows = read_flight_extracts(spark, path, multi_line=True, schema=schema).withColumn("file", F.input_file_name())
+    rows = read_flight_extracts(spark, paths, multi_line=True, schema=schema).withColumn("file", F.input_file_name())
     broken = rows.where(F.col("_corrupt_record").isNotNull() & F.col("year").isNull()).select("file").distinct()
-    broken.write.mode("append").parquet(unreadable_path)
+    broken.write.mode("overwrite").parquet(unreadable_path)
     names = spark.read.schema("file string").parquet(unreadable_path)
     return rows.join(names, "file", "left_anti").select(*RAW_ROUTE_MONTHS.names)
 
@@ -68,19 +68,14 @@ def ingest(spark: SparkSession, batch_paths: Sequence[str], output_path: str,
     nothing is written and earlier output stays; ``None`` is returned.
     """
     wanted = [str(y) for y in years]
-    frames = []
-    for path in batch_paths:
-        if file_format == "json":
-            frames.append(read_flight_extracts(spark, path))
-        elif file_format == "json_array":
-            frames.append(read_arrays(spark, path, f"{counts_path}-unreadable"))
-        else:
-            frames.append(spark.read.schema(RAW_ROUTE_MONTHS).format(file_format).load(path))
-    if not frames:
+    if not batch_paths:
         return None
-    rows = frames[0]
-    for f in frames[1:]:
-        rows = rows.unionByName(f, allowMissingColumns=True)
+    if file_format == "json":
+        rows = read_flight_extracts(spark, batch_paths)
+    elif file_format == "json_array":
+        rows = read_arrays(spark, batch_paths, f"{counts_path}-unreadable")
+    else:
+        rows = spark.read.schema(RAW_ROUTE_MONTHS).format(file_format).load(list(batch_paths))
     kept = rows.where(F.col("year").isin(wanted))
     if kept.isEmpty():
         return None

@@ -209,9 +209,3 @@ def recovery_vs_trend(spark: SparkSession, data_dir: str, span=(2023, 2024)) ->
     """Actual passengers over a span as a share of the pre-pandemic trend."""
     return forecast.recovery_vs_trend(forecast_deviation(spark, data_dir), ["fg_continent"],
                                       span)
-
-
-def enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the enriched table partitioned by year, print its preview, return it."""
-    from paxflow.plans.jobs import enrich as write_enriched_table
-    return write_enriched_table(spark, data_dir)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paxflow.functions.numbers import parse_decimal
 from paxflow.schemas import FUEL_SERIES, INDICATOR_CODES, RAW_ROUTE_MONTHS
 
 
@@ -95,8 +94,3 @@ def indicator_year_columns(feed: DataFrame) -> list[str]:
     """The ``YR<yyyy>`` columns of a wide indicator feed, in year order."""
     cols = [c for c in feed.columns if c.startswith("YR") and c[2:].isdigit()]
     return sorted(cols, key=lambda c: int(c[2:]))
-
-
-def parse_indicator_value(c: str):
-    """Indicator cells are decimal text; ``'..'``, ``''`` and null are missing."""
-    return parse_decimal(F.col(c).cast(T.StringType()))

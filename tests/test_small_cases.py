@@ -96,6 +96,29 @@ def test_json_arrays_and_a_cut_off_file(spark, tmp_path):
     assert counts["2019"] == 2 and counts["2018"] == 0 and counts[None] == 4
 
 
+def test_a_repaired_json_array_counts_in_the_next_run(spark, tmp_path):
+    text = json.dumps([{"year": "2019", "total": "1"}, {"year": "2020", "total": "2"}], indent=2)
+    source = tmp_path / "arrays"
+    source.mkdir()
+    (source / "whole.json").write_text(text)
+    (source / "late.json").write_text(text[:20])
+
+    def landed():
+        return jobs.ingest(spark, [str(source)], f"{tmp_path}/raw", f"{tmp_path}/counts", file_format="json_array").count()
+    assert landed() == 2
+    (source / "late.json").write_text(text)
+    assert landed() == 4
+    assert spark.read.parquet(f"{tmp_path}/counts-unreadable").count() == 0
+
+
+def test_feed_rows_that_differ_only_in_where_nulls_lie(spark):
+    rows = [("AAA", "NY.GDP.MKTP.CD", "10", None, None, "40"), ("AAA", "NY.GDP.MKTP.CD", "10", "40", None, None)]
+    feed = spark.createDataFrame(rows, "economy string, series string, YR2001 string, YR2002 string, YR2003 string, YR2004 string")
+    economies = spark.createDataFrame([("AAA",)], "economy string")
+    panel_rows = panel.pivot_indicators(panel.filled_indicators(feed, economies, F.lit(2001), F.lit(2004)))
+    assert {r["year"]: r["gdp"] for r in panel_rows.collect()} == {2001: 10, 2002: 30, 2003: 35, 2004: 40}
+
+
 def test_csv_dimension_keeps_na_and_quotes(spark, tmp_path):
     path = tmp_path / "countries.csv"
     path.write_text('id,code,name\n1,NA,"Say ""hello"", world"\n2,,x\n')
