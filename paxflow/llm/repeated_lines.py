@@ -34,10 +34,12 @@ BLANK_LINE = line_key(b"")
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``row_key`` made of id and text: rows that share it are alike."""
+    """Each row of ``docs`` as the struct ``row``, and a ``row_key`` made of id and text: rows
+    that share it are alike."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     key = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), F.lit(":"), text)
-    return docs.withColumn("row_key", F.struct(F.xxhash64(key).alias("x"), F.xxhash64(F.lit(1), key).alias("y")))
+    return docs.select(F.struct("*").alias("row"),
+                       F.struct(F.xxhash64(key).alias("x"), F.xxhash64(F.lit(1), key).alias("y")).alias("row_key"))
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
@@ -47,8 +49,8 @@ def lines_of(docs: DataFrame) -> DataFrame:
             found = [{line_key(x) for x in t.split(b"\n")} - {BLANK_LINE} for t in texts]
             return xs, ys, doc_ids, [sorted(f) for f in found]
         return work
-    rows = with_row_key(docs).select("row_key.x", "row_key.y", F.col("doc_id").cast("long").alias("doc_id"),
-                                     F.col("text").cast("string").alias("text"))
+    rows = with_row_key(docs).select("row_key.x", "row_key.y", F.col("row.doc_id").cast("long").alias("doc_id"),
+                                     F.col("row.text").cast("string").alias("text"))
     found = map_texts(rows, "x long, y long, doc_id long, lines array<binary>", make)
     return found.select(F.struct("x", "y").alias("row_key"), "doc_id", F.explode("lines").alias("line"))
 
@@ -96,7 +98,7 @@ class LineRuns:
 
 def strip_lines(docs: DataFrame, drops: DataFrame) -> DataFrame:
     """``docs`` without the lines listed per ``row_key`` in ``drops``; adds
-    ``n_lines`` (before) and ``n_dropped``."""
+    ``n_lines`` (before) and ``n_dropped``, in place of columns of these names."""
     @F.pandas_udf("struct<text: string, n_lines: long, n_dropped: long>")
     def cut(texts, drop):
         out = []
@@ -110,9 +112,11 @@ def strip_lines(docs: DataFrame, drops: DataFrame) -> DataFrame:
             out.append(("\n".join(kept), len(lines), len(lines) - len(kept)))
         return pd.DataFrame(out, columns=["text", "n_lines", "n_dropped"])
 
-    joined = with_row_key(docs).join(drops, "row_key", "left")
-    done = joined.withColumn("cut", cut(F.col("text").cast("string"), "drop"))
-    plain = [F.col("cut.text").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
+    # A filter on the outcome must not run the function a second time below the projection.
+    done = with_row_key(docs).join(drops, "row_key", "left").select(
+        "row", cut.asNondeterministic()(F.col("row.text").cast("string"), F.col("drop")).alias("cut"))
+    plain = [F.col("cut.text").alias("text") if c == "text" else F.col(f"row.`{c}`")
+             for c in docs.columns if c not in ("n_lines", "n_dropped")]
     return done.select(*plain, "cut.n_lines", "cut.n_dropped")
 
 
