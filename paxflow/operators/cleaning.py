@@ -19,10 +19,13 @@ _WHOLE = {
 def parsed_numbers(raw: DataFrame, columns=tuple(_WHOLE)) -> DataFrame:
     """Add ``__d_<col>``, the DOUBLE read of each numeric text column.
 
-    The text of each column is matched once, in its own projection, and every
-    later use refers to the parsed column.
+    The text of each column is matched once per row, however often its value is used.
+    Spark would copy the matching into every filter that a query puts on a parsed column,
+    but it never moves a filter below a column that depends on a random number. None
+    is negative, so this one leaves every value as it is.
     """
-    return raw.select("*", *[parse_decimal(c).alias(f"__d_{c}") for c in columns])
+    never = F.when(F.rand(0) == -1.0, F.lit(0.0))
+    return raw.select("*", *[F.coalesce(parse_decimal(c), never).alias(f"__d_{c}") for c in columns])
 
 
 def type_route_months(raw: DataFrame) -> DataFrame:

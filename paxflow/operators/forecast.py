@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from paxflow.functions import passengers_sum
 from paxflow.operators.traffic import non_null, safe_ratio
+from paxflow.session import materialize
 
 
 def baseline_forecast(grid: DataFrame, keys: Sequence[str], cutoff: str = "2020-01-01",
@@ -90,9 +91,10 @@ def route_forecast(clean: DataFrame, cutoff: str = "2020-01-01", z: float = 1.96
     expected month, or if the pair carried nobody in the year before the cutoff.
     """
     pair = ["usg_apt", "fg_apt"]
-    monthly = (non_null(clean, [*pair, "data_dte"]).groupBy(*pair, "data_dte")
-               .agg(passengers_sum().alias("passengers")))
-    last = clean.select(F.max("data_dte")).scalar()
+    every = materialize(clean.where(F.col("data_dte").isNotNull()).groupBy(*pair, "data_dte")
+                        .agg(passengers_sum().alias("passengers")), "monthly-passengers")
+    monthly = non_null(every, pair)
+    last = F.lit(every.agg(F.max("data_dte")).first()[0]).cast("date")
     months = F.explode(F.sequence("first", last, F.expr("INTERVAL 1 MONTH"))).alias("data_dte")
     grid = (monthly.groupBy(*pair).agg(F.min("data_dte").alias("first")).select(*pair, months)
             .join(monthly, [*pair, "data_dte"], "left")
@@ -109,3 +111,31 @@ def route_forecast(clean: DataFrame, cutoff: str = "2020-01-01", z: float = 1.96
         *pair, F.when(F.col("served") > 0, F.col("seen") < 0.95 * F.col("due")).alias("lagging"))
     return rows.join(flags, pair, "left").select(
         *pair, "data_dte", "actual", "expected", "std_error", "lower", "upper", "lagging")
+
+
+def forecast_accuracy(series: DataFrame, keys: Sequence[str], test_years: Sequence[int],
+                      date_col: str = "data_dte") -> DataFrame:
+    """How well past years would have been forecast a year ahead, per test year and method.
+
+    ``trend`` is the expectation of :func:`baseline_forecast` with the first of January as cutoff;
+    ``last_year`` repeats the same month of the year before. Running sums over the earlier years of
+    each group and calendar month hold all that the trend needs, so one pass over ``series``
+    (gapless, with ``passengers``) forecasts every test year. The sums are whole numbers and thus exact.
+    Months count where both methods have a forecast.
+    """
+    x, y = F.col("x"), F.col("passengers")
+    earlier = Window.partitionBy(*keys, "cal").orderBy("x").rowsBetween(Window.unboundedPreceding, -1)
+    rows = series.select(*keys, F.month(date_col).alias("cal"), (F.year(date_col) - 2000).cast("bigint").alias("x"), y)
+    sums = {"n": F.count(y), "sx": F.sum(x), "sy": F.sum(y), "sxx": F.sum(x * x), "sxy": F.sum(x * y), "last_year": F.last(y)}
+    known = rows.select("x", y, *[c.over(earlier).alias(name) for name, c in sums.items()])
+    n, sx, sy = (F.col(c) for c in ("n", "sx", "sy"))
+    slope = (n * F.col("sxy") - sx * sy) / (n * F.col("sxx") - sx * sx)
+    judged = known.where((n >= 2) & x.isin([t - 2000 for t in test_years])).select(
+        (x + 2000).cast("int").alias("test_year"), y, (sy / n + slope * (x - sx / n)).alias("trend"),
+        F.col("last_year").cast("double").alias("last_year"))
+    errors = judged.unpivot(["test_year", "passengers"], ["trend", "last_year"], "method", "forecast").withColumn(
+        "error", F.col("forecast") - y)
+    return errors.groupBy("test_year", "method").agg(
+        F.count(F.lit(1)).alias("months"), F.avg("error").alias("bias"), F.avg(F.abs("error")).alias("mae"),
+        F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"),
+        safe_ratio(F.sum(F.abs("error")), F.sum(y)).alias("wape"))

@@ -53,26 +53,14 @@ def validate(raw: DataFrame) -> DataFrame:
     return row_problems(raw)
 
 
-def _rows_where(checked: DataFrame, keep, columns) -> DataFrame:
-    """Rows of ``checked`` for which ``keep`` holds, as a generator of 0 or 1 rows.
-
-    A plain filter on ``reasons`` would be pushed below the projection that
-    computes it, copying the whole number-parsing tree into the predicate at
-    every reference; a generator's output cannot be pushed past, so each row
-    is parsed once.
-    """
-    one = F.explode(F.when(keep, F.array(F.lit(True)))).alias("__kept")
-    return checked.select(*columns, one).drop("__kept")
-
-
 def quarantine_bad_rows(raw: DataFrame) -> DataFrame:
     """Raw rows failing any check, each with its reasons; repeats kept."""
-    return _rows_where(validate(raw), F.size("reasons") > 0, [*raw.columns, "reasons"])
+    return validate(raw).where(F.size("reasons") > 0)
 
 
 def passing_rows(raw: DataFrame) -> DataFrame:
     """Raw rows passing every check, columns unchanged."""
-    return _rows_where(validate(raw), F.size("reasons") == 0, raw.columns)
+    return validate(raw).where(F.size("reasons") == 0).select(*raw.columns)
 
 
 def duplicate_extract_rows(raw: DataFrame) -> DataFrame:

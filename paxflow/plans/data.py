@@ -50,6 +50,10 @@ class FlightData:
     def movements(self) -> DataFrame:
         return self.table("movements")
 
+    @cached_property
+    def aircraft(self) -> DataFrame:
+        return self.table("aircraft")
+
     @cached_property
     def feed(self) -> DataFrame:
         return self.table("indicator_feed")

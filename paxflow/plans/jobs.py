@@ -91,12 +91,16 @@ def ingest(spark: SparkSession, batch_paths: Sequence[str], output_path: str,
     return landed
 
 
-def route_by_validity(raw: DataFrame, passed_path: str, quarantine_path: str) -> DataFrame:
-    """Write passing rows onward and failing rows, with their reasons, to quarantine;
-    return the quarantine table."""
-    quality.passing_rows(raw).write.parquet(passed_path)
-    quality.quarantine_bad_rows(raw).write.parquet(quarantine_path)
-    return raw.sparkSession.read.parquet(quarantine_path)
+def route_by_validity(raw: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Validate all rows once and write them to ``path``, passing and failing rows apart.
+
+    Returns the passing rows and the failing rows, those with their reasons.
+    """
+    checked = quality.validate(raw)
+    checked.withColumn("passed", F.size("reasons") == 0).write.partitionBy("passed").parquet(path)
+    written = raw.sparkSession.read.schema(checked.schema.add("passed", "boolean")).parquet(path)
+    return (written.where("passed").select(*raw.columns),
+            written.where("not passed").select(*raw.columns, "reasons"))
 
 
 def merge_landed(rows: DataFrame, path: str, batch: int) -> DataFrame:

@@ -16,9 +16,8 @@ from paxflow.session import new_work_dir
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows failing validation, each with its sorted reasons, as written to a
-    fresh quarantine table; passing rows are written beside it."""
-    path = new_work_dir(spark, "validated")
-    return jobs.route_by_validity(FlightData(spark, data_dir).raw, f"{path}/passed", f"{path}/quarantine")
+    fresh table; passing rows are written beside them."""
+    return jobs.route_by_validity(FlightData(spark, data_dir).raw, new_work_dir(spark, "validated"))[1]
 
 
 def duplicate_extract_rows(spark: SparkSession, data_dir: str) -> DataFrame:

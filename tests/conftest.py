@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["route_months", "code_fixes", "gateways", "country_names", "country_codes",
-          "indicator_feed", "fuel_prices", "movements"]
+          "indicator_feed", "fuel_prices", "movements", "aircraft"]
 
 
 @pytest.fixture(scope="session")

@@ -66,9 +66,9 @@ def test_a_stopped_merge_loses_nothing(spark, tmp_path, monkeypatch, stop):
 
 def test_validation_writes_both_tables(spark, data_root, tmp_path):
     raw = FlightData(spark, f"{data_root}/odd").raw
-    bad = jobs.route_by_validity(raw, f"{tmp_path}/passed", f"{tmp_path}/quarantine")
-    passed = spark.read.parquet(f"{tmp_path}/passed")
-    assert bad.count() > 0 and passed.count() > 0
+    passed, bad = jobs.route_by_validity(raw, f"{tmp_path}/checked")
+    assert bad.count() > 0 and passed.count() > 0 and bad.where("size(reasons) = 0").count() == 0
+    assert passed.unionByName(bad.drop("reasons")).exceptAll(raw).count() == 0
     assert bad.count() + passed.count() == raw.count()
 
 
