@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from paxflow.functions import passengers_sum
 from paxflow.operators.traffic import non_null, safe_ratio
-from paxflow.session import materialize
+
+PAIR = ["usg_apt", "fg_apt"]
 
 
 def baseline_forecast(grid: DataFrame, keys: Sequence[str], cutoff: str = "2020-01-01",
@@ -81,23 +82,28 @@ def recovery_vs_trend(deviation: DataFrame, keys: Sequence[str], span: tuple[int
     return out.select(*keys, "months", "actual", "expected", "ratio", status.alias("status"))
 
 
-def route_forecast(clean: DataFrame, cutoff: str = "2020-01-01", z: float = 1.96,
+def pair_months(rows: DataFrame) -> DataFrame:
+    """Passengers per airport pair and month. Rows without a code count too, for the last month."""
+    return (rows.where(F.col("data_dte").isNotNull()).groupBy(*PAIR, "data_dte")
+            .agg(passengers_sum().alias("passengers")))
+
+
+def route_forecast(monthly: DataFrame, cutoff: str = "2020-01-01", z: float = 1.96,
                    span: tuple[int, int] = (2023, 2024)) -> DataFrame:
     """Baseline forecast of every airport pair, with a flag for pairs that lag.
 
-    A pair's series runs from its first month to the last month of all facts, with
-    0 where nothing was reported. ``lagging`` compares the sums over the years of
-    ``span``: true below 95% of the expected passengers. It is null without an
-    expected month, or if the pair carried nobody in the year before the cutoff.
+    ``monthly`` is a written table of :func:`pair_months`, which is read repeatedly. A pair's
+    series runs from its first month to the last month of all, with 0 where nothing
+    was reported. ``lagging`` compares the sums over the years of ``span``: true below 95% of
+    the expected passengers. It is null without an expected month, or if the pair carried
+    nobody in the year before the cutoff.
     """
-    pair = ["usg_apt", "fg_apt"]
-    every = materialize(clean.where(F.col("data_dte").isNotNull()).groupBy(*pair, "data_dte")
-                        .agg(passengers_sum().alias("passengers")), "monthly-passengers")
-    monthly = non_null(every, pair)
-    last = F.lit(every.agg(F.max("data_dte")).first()[0]).cast("date")
+    pair = PAIR
+    known = non_null(monthly, pair)
+    last = F.lit(monthly.agg(F.max("data_dte")).first()[0]).cast("date")
     months = F.explode(F.sequence("first", last, F.expr("INTERVAL 1 MONTH"))).alias("data_dte")
-    grid = (monthly.groupBy(*pair).agg(F.min("data_dte").alias("first")).select(*pair, months)
-            .join(monthly, [*pair, "data_dte"], "left")
+    grid = (known.groupBy(*pair).agg(F.min("data_dte").alias("first")).select(*pair, months)
+            .join(known.select(*pair, "data_dte", "passengers"), [*pair, "data_dte"], "left")
             .withColumn("passengers", F.coalesce("passengers", F.lit(0).cast("bigint"))))
     cut = F.to_date(F.lit(cutoff))
     expected = baseline_forecast(grid, pair, cutoff, z)

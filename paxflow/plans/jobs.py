@@ -1,4 +1,4 @@
-"""Jobs that write tables: ingestion, the enriched table and its incremental refresh.
+"""Jobs that write tables: ingestion, validation, merging and the enriched table.
 
 All writes replace whole outputs or whole year partitions, so re-running a job
 after a failure gives the same table as one uninterrupted run.
@@ -14,11 +14,11 @@ from pyspark.sql import types as T
 
 from paxflow.operators import current, quality
 from paxflow.plans.data import FlightData
-from paxflow.schemas import ENRICHED_COLUMNS, RAW_ROUTE_MONTHS
+from paxflow.schemas import RAW_ROUTE_MONTHS
 from paxflow.session import new_work_dir
 from paxflow.sources.readers import read_flight_extracts, read_route_months, table_path
-from paxflow.sources.sinks import replace_partitions, write_table
-from paxflow.streaming.runner import merge_partitions, read_if_present, read_merged
+from paxflow.sources.sinks import write_table
+from paxflow.streaming.runner import merge_partitions, read_merged
 
 DEFAULT_YEARS = tuple(range(1990, 2025))
 PREVIEW_COLUMNS = ["year", "usg_apt", "fg_apt", "usg_gdp", "fg_gdp", "jet_fuel_price"]
@@ -127,55 +127,3 @@ def enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     data = FlightData(spark, data_dir)
     return write_enriched(data, new_work_dir(spark, "enriched")).select(
         *data.enriched.columns)
-
-
-def _committed_mark(spark: SparkSession, state_path: str):
-    schema = T.StructType([T.StructField("loaded_at", T.TimestampNTZType())])
-    marks = read_if_present(spark, state_path, schema)
-    return None if marks is None else marks.agg(F.max("loaded_at")).first()[0]
-
-
-def refresh_years(data: FlightData, landed: DataFrame, target_path: str,
-                  state_path: str) -> dict:
-    """Bring the enriched table at ``target_path`` up to date with ``landed``.
-
-    Rows landed after the committed high-water mark (in ``state_path``) are
-    new. The current version of every route-month is recomputed from all
-    landed rows up to the newest new row, the indicator panel is scoped to
-    those current rows, and only the years the new rows belong to are rebuilt
-    and replaced whole. The mark is committed only after the write, so a run
-    stopped at any point is simply repeated by the next one.
-    """
-    spark = data.spark
-    mark = _committed_mark(spark, state_path)
-    new = landed if mark is None else landed.where(F.col("loaded_at") > F.lit(mark))
-    newest = new.agg(F.max("loaded_at")).first()[0]
-    if newest is None:
-        return {"mark": mark, "years": []}
-    upto = landed.where(F.col("loaded_at") <= F.lit(newest))
-    touched = data.clean_from(new).select("year").where(F.col("year").isNotNull()).distinct()
-    latest = current.latest_versions(data.clean_from(upto))
-    panel_table = data.panel_for(latest)
-    rows = latest.join(touched, "year", "left_semi")
-    enriched = data.enriched_from(rows, panel_table)
-    replace_partitions(enriched, target_path, ("year",))
-    spark.createDataFrame([(newest,)], "loaded_at timestamp_ntz").write.mode("append") \
-        .parquet(state_path)
-    return {"mark": newest, "years": sorted(r[0] for r in touched.collect())}
-
-
-def refresh_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh a new enriched table from the landed extract of ``data_dir`` and
-    return the stored table.
-
-    The first run over an empty target finds every landed row new, so the
-    result is the enriched table over the current version of each
-    route-month. Later runs with the same target and state folders pick up
-    only rows landed since.
-    """
-    data = FlightData(spark, data_dir)
-    target = new_work_dir(spark, "refreshed")
-    done = refresh_years(data, data.raw, target, f"{target}-state")
-    if not done["years"]:
-        return data.enriched_from(data.clean_from(data.raw).limit(0)).select(*ENRICHED_COLUMNS)
-    return spark.read.parquet(target).select(*ENRICHED_COLUMNS)

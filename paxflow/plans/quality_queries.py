@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paxflow.operators import forecast, movements, panel, quality, routes
 from paxflow.plans import jobs
 from paxflow.plans.data import FlightData
-from paxflow.session import new_work_dir
+from paxflow.session import materialize, new_work_dir
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,8 @@ def route_forecast(spark: SparkSession, data_dir: str, cutoff: str = "2020-01-01
                    span: tuple[int, int] = (2023, 2024)) -> DataFrame:
     """Expected monthly passengers per airport pair from the trend before the
     cutoff, and whether the pair lags behind it."""
-    return forecast.route_forecast(FlightData(spark, data_dir).clean, cutoff, z, span)
+    monthly = materialize(forecast.pair_months(FlightData(spark, data_dir).clean), "monthly-passengers")
+    return forecast.route_forecast(monthly, cutoff, z, span)
 
 
 def route_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:

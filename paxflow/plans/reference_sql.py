@@ -19,6 +19,7 @@ SHARED = "enriched_routes"
 SAME_AS_BATCH = {
     "stream_ingest_extracts": "ingest_extracts",
     "stream_quarantine": "quarantine_bad_rows",
+    "stream_late_arrivals": "late_arrivals",
     "stream_current_route_months": "current_route_months",
 }
 

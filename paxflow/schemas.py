@@ -4,6 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+_TYPES = {
+    "string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(), "double": T.DoubleType(),
+    "boolean": T.BooleanType(), "date": T.DateType(), "timestamp_ntz": T.TimestampNTZType(),
+    "array<int>": T.ArrayType(T.IntegerType()),
+}
+
+
+def columns(names_and_types: str) -> T.StructType:
+    """A schema from ``name type, name type``; needs no running session."""
+    pairs = [c.split() for c in names_and_types.split(",")]
+    return T.StructType([T.StructField(name, _TYPES[kind]) for name, kind in pairs])
+
+
 # Columns of the raw monthly extract, in delivery order. Every field but
 # loaded_at is text exactly as delivered.
 RAW_TEXT_COLUMNS = [

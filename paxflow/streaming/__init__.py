@@ -7,13 +7,13 @@ the same checkpoint neither loses nor doubles a row.
 
 from paxflow.streaming.movement_streams import stream_daily_departures
 from paxflow.streaming.route_streams import (
-    stream_current_route_months, stream_ingest_extracts, stream_monthly_volume,
-    stream_quarantine,
+    stream_current_route_months, stream_ingest_extracts, stream_late_arrivals, stream_monthly_volume,
+    stream_quarantine, stream_route_forecast,
 )
 from paxflow.streaming.runner import StreamPaths, run_until_caught_up, stream_source
 
 __all__ = [
     "StreamPaths", "run_until_caught_up", "stream_current_route_months",
-    "stream_daily_departures", "stream_ingest_extracts", "stream_monthly_volume",
-    "stream_quarantine", "stream_source",
+    "stream_daily_departures", "stream_ingest_extracts", "stream_late_arrivals", "stream_monthly_volume",
+    "stream_quarantine", "stream_route_forecast", "stream_source",
 ]

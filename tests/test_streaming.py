@@ -15,12 +15,14 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from paxflow.operators import current
-from paxflow.plans import jobs, quality_queries
+from paxflow.operators import current, forecast
+from paxflow.plans import quality_queries, refresh
 from paxflow.plans.data import FlightData
 from paxflow.schemas import RAW_ROUTE_MONTHS
+from paxflow.session import materialize
 from paxflow.streaming import movement_streams, route_streams
 from paxflow.streaming.runner import StreamPaths
+from paxflow.streaming.versions import TableVersions
 
 
 def assert_same(got, want):
@@ -110,6 +112,25 @@ def test_stream_monthly_volume_replaces_restated_months(spark, odd_dir):
     assert_same(route_streams.read_monthly_volume(spark, paths), want)
 
 
+def test_stream_route_forecast_takes_superseded_versions_back(spark, odd_dir):
+    data = FlightData(spark, odd_dir)
+    paths = run_in_two_legs(spark, data.raw, "loaded_at", RAW_ROUTE_MONTHS,
+                            lambda src, p: route_streams.stream_route_forecast(src, p, data.clean_from))
+    monthly = materialize(forecast.pair_months(quality_queries.current_route_months(spark, odd_dir)))
+    rounded = [F.round(c, 3).alias(c) for c in ("expected", "std_error", "lower", "upper")]
+    got, want = (df.select("usg_apt", "fg_apt", "data_dte", "actual", *rounded, "lagging")
+                 for df in (route_streams.read_route_forecast(spark, paths), forecast.route_forecast(monthly)))
+    assert want.where("lagging").count() > 0
+    assert_same(got, want)
+
+
+def test_stream_late_arrivals_adds_up_over_batches(spark, odd_dir):
+    data = FlightData(spark, odd_dir)
+    paths = run_in_two_legs(spark, data.raw, "loaded_at", RAW_ROUTE_MONTHS,
+                            lambda src, p: route_streams.stream_late_arrivals(src, p, data.clean_from))
+    assert_same(route_streams.read_late_arrivals(spark, paths), quality_queries.late_arrivals(spark, odd_dir))
+
+
 def test_stream_daily_departures_counts_late_flights(spark, odd_dir):
     moves = FlightData(spark, odd_dir).movements
     paths = run_in_two_legs(spark, moves, "first_seen", movement_streams.MOVEMENTS,
@@ -124,11 +145,71 @@ def test_refresh_in_batches_equals_enrich_over_current_rows(spark, odd_dir):
     parts = batches_by(raw, "loaded_at", 2)
     target = tempfile.mkdtemp(prefix="run-refresh-", dir="/tmp") + "/table"
     state = f"{target}-state"
-    first = jobs.refresh_years(data, parts[0], target, state)
+    first = refresh.refresh_years(data, parts[0], target, state)
     # Once the mark is committed, a repeated run over the same rows does nothing.
-    again = jobs.refresh_years(data, parts[0], target + "-unused", state)
+    again = refresh.refresh_years(data, parts[0], target + "-unused", state)
     assert first["years"] and again["years"] == []
-    jobs.refresh_years(data, raw, target, state)
+    refresh.refresh_years(data, raw, target, state)
     latest = current.latest_versions(data.clean_from(raw))
     want = data.enriched_from(latest).select(*data.enriched.columns)
     assert_same(spark.read.parquet(target).select(*want.columns), want)
+
+
+@pytest.mark.parametrize("stop", [False, True])
+def test_panel_follows_countries_and_years_in_use(spark, odd_dir, tmp_path, monkeypatch, stop):
+    data = FlightData(spark, odd_dir)
+    raw = data.raw.where(F.col("loaded_at").isNotNull())
+    state = str(tmp_path / "state")
+    before = None
+    for part in batches_by(raw, "loaded_at", 2):
+        landed = part if before is None else raw
+        if stop:
+            with monkeypatch.context() as m:
+                m.setattr(refresh, "commit", lambda *args: 1 / 0)
+                with pytest.raises(ZeroDivisionError):
+                    refresh.refresh_panel(data, landed, state)
+        changed = refresh.refresh_panel(data, landed, state)
+        now = refresh.read_panel(spark, state)
+        want = data.panel_for(current.latest_versions(data.clean_from(landed)))
+        assert_same(now, want)
+        old = want.limit(0) if before is None else before
+        moved = want.exceptAll(old).union(old.exceptAll(want)).select("year").distinct().collect()
+        assert changed == sorted(r["year"] for r in moved)
+        assert refresh.refresh_panel(data, landed, state) == []
+        before = now
+
+
+def test_a_country_leaves_with_its_last_row(spark, odd_dir, tmp_path):
+    data = FlightData(spark, odd_dir)
+    some = data.raw.where("fg_apt is not null and usg_apt_id is not null and airlineid is not null and month = '7'")
+    used = data.clean_from(some).join(data.airports, F.col("fg_apt") == F.col("iata_code")).join(
+        data.alpha3, F.col("iso_country") == F.col("alpha2"))
+    abroad = used.where("alpha3 != 'USA' and year = 2010").orderBy("fg_apt").first()
+    row = some.where((F.col("fg_apt") == abroad["fg_apt"]) & (F.col("year") == "2010")).limit(1)
+    later = row.withColumn("fg_apt", F.lit("none")).withColumn("loaded_at", F.col("loaded_at") + F.expr("INTERVAL 1 YEAR"))
+    state = str(tmp_path / "state")
+    refresh.refresh_panel(data, materialize(row), state)
+    assert refresh.read_panel(spark, state).where(F.col("economy") == abroad["alpha3"]).count() == 1
+    assert refresh.refresh_panel(data, materialize(row.unionByName(later)), state) == [2010]
+    assert refresh.read_panel(spark, state).where(F.col("economy") == abroad["alpha3"]).count() == 0
+
+
+def test_superseded_versions_go_when_no_reader_needs_them(spark, tmp_path):
+    schema = "key string, n long, year int"
+    table = TableVersions(spark, str(tmp_path / "table"), spark.createDataFrame([], schema).schema)
+
+    def batch(number, *rows):
+        table.merge(spark.createDataFrame(rows, schema), number, lambda old, new: new)
+    batch(1, ("a", 1, 2019), ("b", 1, 2020))
+    batch(2, ("a", 2, 2019))
+    reader, seen = table.open()
+    batch(3, ("a", 3, 2019))
+    batch(4, ("a", 4, 2019))
+    kept = {("2020", 1): "current", ("2019", 4): "current"}
+    for _ in range(2):
+        assert table.compact() == kept | {("2019", 1): "removed", ("2019", 2): "held", ("2019", 3): "removed"}
+    assert sorted(map(tuple, seen.collect())) == [("a", 2, 2019), ("b", 1, 2020)]
+    table.close(reader)
+    assert set(table.compact().values()) == {"current", "removed"}
+    assert len(list((tmp_path / "table" / "data").glob("*/year=*"))) == 2
+    assert sorted(map(tuple, table.open()[1].collect())) == [("a", 4, 2019), ("b", 1, 2020)]
