@@ -88,23 +88,26 @@ def pair_months(rows: DataFrame) -> DataFrame:
             .agg(passengers_sum().alias("passengers")))
 
 
+def pair_series(monthly: DataFrame) -> DataFrame:
+    """The ``passengers`` of every pair from its first month to the last month of all, 0 where nothing
+    was reported. ``monthly`` is a written table of :func:`pair_months`, which is read repeatedly."""
+    known = non_null(monthly, PAIR)
+    last = F.lit(monthly.agg(F.max("data_dte")).first()[0]).cast("date")
+    months = F.explode(F.sequence("first", last, F.expr("INTERVAL 1 MONTH"))).alias("data_dte")
+    return (known.groupBy(*PAIR).agg(F.min("data_dte").alias("first")).select(*PAIR, months)
+            .join(known.select(*PAIR, "data_dte", "passengers"), [*PAIR, "data_dte"], "left")
+            .withColumn("passengers", F.coalesce("passengers", F.lit(0).cast("bigint"))))
+
+
 def route_forecast(monthly: DataFrame, cutoff: str = "2020-01-01", z: float = 1.96,
                    span: tuple[int, int] = (2023, 2024)) -> DataFrame:
     """Baseline forecast of every airport pair, with a flag for pairs that lag.
 
-    ``monthly`` is a written table of :func:`pair_months`, which is read repeatedly. A pair's
-    series runs from its first month to the last month of all, with 0 where nothing
-    was reported. ``lagging`` compares the sums over the years of ``span``: true below 95% of
+    For the series, see :func:`pair_series`. ``lagging`` compares the sums over the years of ``span``: true below 95% of
     the expected passengers. It is null without an expected month, or if the pair carried
     nobody in the year before the cutoff.
     """
-    pair = PAIR
-    known = non_null(monthly, pair)
-    last = F.lit(monthly.agg(F.max("data_dte")).first()[0]).cast("date")
-    months = F.explode(F.sequence("first", last, F.expr("INTERVAL 1 MONTH"))).alias("data_dte")
-    grid = (known.groupBy(*pair).agg(F.min("data_dte").alias("first")).select(*pair, months)
-            .join(known.select(*pair, "data_dte", "passengers"), [*pair, "data_dte"], "left")
-            .withColumn("passengers", F.coalesce("passengers", F.lit(0).cast("bigint"))))
+    pair, grid = PAIR, pair_series(monthly)
     cut = F.to_date(F.lit(cutoff))
     expected = baseline_forecast(grid, pair, cutoff, z)
     rows = expected.join(grid.withColumnRenamed("passengers", "actual"), [*pair, "data_dte"])

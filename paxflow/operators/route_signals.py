@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paxflow.functions import passengers_sum
@@ -78,3 +78,25 @@ def route_takeovers(clean: DataFrame) -> DataFrame:
                      (F.col("passengers") - F.col("before")).alias("gain")))
     return (left.join(gains, [*PAIR, "year"]).where("left_carrier != successor").groupBy("left_carrier", "successor", "year")
             .agg(F.count(F.lit(1)).alias("routes"), F.sum("gain").alias("gained_passengers"), F.sum("lost").alias("lost_passengers")))
+
+
+def route_suspensions(series: DataFrame, min_months: int = 3) -> DataFrame:
+    """Runs of at least ``min_months`` idle months (no passengers) after a month with passengers.
+
+    ``series`` holds every month of each pair. ``resumed`` is the month after a run, null where the
+    series ends with it. Passengers of the twelve months before and after show how much came back.
+    All of it comes from one sort of each pair's months.
+    """
+    in_order = Window.partitionBy(*PAIR).orderBy("data_dte")
+    busy = F.col("passengers") > 0
+    rows = series.select(
+        *PAIR, "data_dte", busy.alias("busy"),
+        F.count_if(busy).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("run"),
+        F.lead("data_dte").over(in_order).alias("next"),
+        F.sum("passengers").over(in_order.rowsBetween(-12, -1)).alias("before"),
+        F.sum("passengers").over(in_order.rowsBetween(1, 12)).alias("after"))
+    runs = rows.where("not busy and run > 0").groupBy(*PAIR, "run").agg(
+        F.count(F.lit(1)).cast("int").alias("months"), F.min(F.struct("data_dte", "before")).alias("first"),
+        F.max(F.struct("data_dte", "next", "after")).alias("last")).where(F.col("months") >= min_months)
+    return runs.select(*PAIR, F.col("first.data_dte").alias("suspended"), F.col("last.next").alias("resumed"), "months",
+                       F.col("first.before").alias("passengers_before"), F.col("last.after").alias("passengers_after"))

@@ -170,3 +170,20 @@ def passenger_km(df: DataFrame) -> DataFrame:
            .agg(passengers_sum().alias("passengers"),
                 F.sum(F.col("total") * dist).alias("passenger_km")))
     return agg.withColumn("avg_trip_km", safe_ratio(F.col("passenger_km"), F.col("passengers")))
+
+
+def distance_bands(df: DataFrame, edges: tuple[float, float] = (1500, 4000), base_year: int = 2019) -> DataFrame:
+    """Passengers and active airport pairs per year and great-circle distance band.
+
+    A band runs from its lower edge to below its upper one. The facts are summed per pair first, so
+    counting pairs needs no distinct count over the facts.
+    """
+    coords = ["usg_latitude_deg", "usg_longitude_deg", "fg_latitude_deg", "fg_longitude_deg"]
+    km = great_circle_km(*[F.col(c) for c in coords])
+    band = F.when(km < edges[0], "short").when(km < edges[1], "medium").otherwise("long")
+    rows = non_null(df, ["year", "usg_apt", "fg_apt", *coords]).withColumn("band", band)
+    pairs = passengers_by(rows, ["year", "band", "usg_apt", "fg_apt"])
+    out = pairs.groupBy("year", "band").agg(F.sum("passengers").alias("passengers"),
+                                            F.count_if(F.col("passengers") > 0).alias("routes"))
+    base = F.max(F.when(F.col("year") == base_year, F.col("passengers"))).over(Window.partitionBy("band"))
+    return out.withColumn(f"ratio_to_{base_year}", safe_ratio(F.col("passengers"), base))

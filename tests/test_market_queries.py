@@ -10,7 +10,12 @@ import math
 import pytest
 
 from paxflow.operators.season_groups import season_groups
-from paxflow.plans import market_queries, traffic_queries
+from pyspark.sql import functions as F
+
+from paxflow.operators import models
+from paxflow.plans import market_queries, quality_queries, traffic_queries
+from paxflow.plans.data import FlightData
+from paxflow.session import materialize
 
 
 def assert_settled(rows, k: int) -> None:
@@ -55,3 +60,23 @@ def test_each_number_is_matched_once(spark, data_root):
 def test_series_are_built_from_written_sums(spark, data_root, name):
     plan = getattr(traffic_queries, name)(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "route_months.parquet" not in plan and "RLIKE" not in plan
+
+
+def test_demand_model_beats_the_mean_and_repeats_itself(spark, data_root):
+    data = FlightData(spark, f"{data_root}/sf0.001")
+    before = data.clean.where("data_dte < '2020-01-01'")
+    features = materialize(models.route_month_features(data.enriched_from(before)))
+    first, second = (models.train_demand_model(features, seed=7) for _ in range(2))
+    assert 0 < first.rmse < first.baseline_rmse and first.rmse == pytest.approx(second.rmse)
+    assert first.predictions.where("predicted is null or isnan(predicted)").isEmpty()
+    importances = models.feature_importance(first.model)
+    assert sum(i for _, i in importances) == pytest.approx(1) and min(i for _, i in importances) >= 0
+
+
+def test_approximate_quantiles_are_near_the_exact_ones(spark, data_root):
+    found = quality_queries.approx_route_size_quantiles(spark, f"{data_root}/sf0.001")
+    exact = (FlightData(spark, f"{data_root}/sf0.001").with_airports(("continent",)).where("total is not null")
+             .groupBy("fg_continent", "year").agg(F.percentile("total", 0.5).alias("e50"), F.count("total").alias("rows")))
+    rows = found.join(exact, ["fg_continent", "year"]).collect()
+    assert len(rows) == found.count() > 50 and all(r["n"] == r["rows"] for r in rows)
+    assert all(abs(r["p50"] - r["e50"]) <= 0.2 * r["e50"] + 50 for r in rows if r["n"] > 100)
