@@ -21,11 +21,12 @@ def parsed_numbers(raw: DataFrame, columns=tuple(_WHOLE)) -> DataFrame:
 
     The text of each column is matched once per row, however often its value is used.
     Spark would copy the matching into every filter that a query puts on a parsed column,
-    but it never moves a filter below a column that depends on a random number. None
-    is negative, so this one leaves every value as it is.
+    but it moves no filter below columns of which one depends on a random number. The year,
+    which nearly all queries use, does so in name only: no random number is negative.
     """
-    never = F.when(F.rand(0) == -1.0, F.lit(0.0))
-    return raw.select("*", *[F.coalesce(parse_decimal(c), never).alias(f"__d_{c}") for c in columns])
+    parsed = {c: parse_decimal(c) for c in columns}
+    parsed["year"] = F.coalesce(parse_decimal("year"), F.when(F.rand(0) == -1.0, F.lit(0.0)))
+    return raw.select("*", *[parsed[c].alias(f"__d_{c}") for c in columns])
 
 
 def type_route_months(raw: DataFrame) -> DataFrame:
