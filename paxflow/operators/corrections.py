@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paxflow.session import materialize
+
 
 def correction_chains(fixes: DataFrame) -> DataFrame:
     """Every rule that fires when a code starts at a rule's ``old_code``.
@@ -85,3 +87,30 @@ def correction_audit(raw: DataFrame, fixes: DataFrame,
             .agg(F.sum("count").alias("rows"))
             .select(F.col("rule_no").cast("int"), "column_name", "old_code",
                     "new_code", "reason", "rows"))
+
+
+def correction_candidates(clean: DataFrame, gateways: DataFrame) -> DataFrame:
+    """Corrections that the rules still lack: codes under which an airport id was reported
+    besides the one it has now.
+
+    The code now is the one most rows of the id's last year have (ties: the smallest). Each
+    candidate tells how many rows it would rewrite, how many rows of other ids have the same
+    code and would be rewritten too, and whether the airport reference knows the old code.
+    The facts are first reduced to one row per id, code and year.
+    """
+    ends = F.array(*[F.struct(F.col(f"{role}_apt_id").alias("airport_id"), F.col(f"{role}_apt").alias("old_code"))
+                     for role in ("usg", "fg")])
+    entries = clean.select("year", "total", F.inline(ends)).where(
+        "airport_id is not null and old_code is not null and year is not null")
+    yearly = materialize(entries.groupBy("airport_id", "old_code", "year").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total").alias("total")), "airport-code-years")
+    now = yearly.groupBy("airport_id").agg(
+        F.min(F.struct(-F.col("year"), -F.col("n"), F.col("old_code").alias("code"))).getField("code").alias("new_code"))
+    every = yearly.groupBy("old_code").agg(F.sum("n").alias("all_rows"))
+    known = gateways.where("iata_code is not null").select(F.col("iata_code").alias("old_code"), F.lit(True).alias("known")).distinct()
+    found = yearly.groupBy("airport_id", "old_code").agg(
+        F.sum("n").alias("rows"), F.coalesce(F.sum("total"), F.lit(0)).alias("passengers"),
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+    return (found.join(now, "airport_id").where("old_code != new_code").join(every, "old_code").join(known, "old_code", "left")
+            .select("airport_id", "old_code", "new_code", "rows", "passengers", "first_year", "last_year",
+                    (F.col("all_rows") - F.col("rows")).alias("other_rows"), F.coalesce("known", F.lit(False)).alias("known")))

@@ -1,5 +1,5 @@
-"""The yearly airport network: weighted PageRank, connected components and
-label-propagation communities.
+"""The yearly airport network: weighted PageRank, connected components,
+label-propagation communities and most likely travel pathways.
 
 Algorithms iterate DataFrame joins and aggregations over an edge table, so the
 network is never gathered on one machine. Every few rounds the current state
@@ -186,3 +186,52 @@ def label_communities(pairs: DataFrame) -> DataFrame:
     return (labels.join(sizes, "label")
             .join(inside, labels["airport"] == inside["src"], "left")
             .select("airport", F.col("label").alias("community"), "size", "internal_share"))
+
+
+def best_connected(clean: DataFrame, pairs: DataFrame, year: int) -> str | None:
+    """The foreign airport with most neighbours (ties: most passengers, then smallest code)."""
+    foreign = non_null(clean, ["usg_apt", "fg_apt", "year"]).where(F.col("year") == year).select(F.col("fg_apt").alias("src")).distinct()
+    sizes = directed(pairs).groupBy("src").agg(F.count(F.lit(1)).alias("n"), F.sum("weight").alias("w"))
+    first = sizes.join(foreign, "src", "left_semi").orderBy(F.desc("n"), F.desc("w"), "src").first()
+    return first and first["src"]
+
+
+def likely_pathways(pairs: DataFrame, source: str | None) -> DataFrame:
+    """The most likely way from ``source`` to every airport it reaches: ``airport``, ``distance``, ``pathway``.
+
+    A step is the longer, the smaller the share of the passengers of its first airport that take
+    it: ``1 - ln(share)``. In each round, the airports whose distance fell offer their neighbours
+    a way over themselves. Rounds end when no distance falls, after about as many as the longest
+    pathway has steps. Each round is written, so a lost executor costs one round.
+    """
+    edges = directed(pairs)
+    out = edges.groupBy("src").agg(F.sum("weight").alias("w_out"))
+    steps = materialize(edges.join(out, "src").select(
+        "src", "dst", (1 - F.log(F.col("weight") / F.col("w_out"))).alias("length")), "pathway-steps")
+    start = pairs.sparkSession.range(1 if source is not None else 0).select(
+        F.lit(source).cast("string").alias("airport"), F.lit(0.0).alias("distance"))
+    reached = news = materialize(start.withColumn("pathway", F.array("airport")), "pathways")
+    while not news.isEmpty():
+        offers = (steps.join(news, steps["src"] == news["airport"])
+                  .groupBy("dst").agg(F.min(F.struct((F.col("distance") + F.col("length")).alias("distance"), "pathway")).alias("best")))
+        known = reached.select(F.col("airport").alias("dst"), F.col("distance").alias("known"))
+        news = materialize(offers.join(known, "dst", "left").where("known is null or best.distance < known").select(
+            F.col("dst").alias("airport"), "best.distance", F.concat("best.pathway", F.array("dst")).alias("pathway")), "pathways")
+        reached = materialize(reached.join(news, "airport", "left_anti").unionByName(news), "pathways")
+    return reached
+
+
+def import_pathways(clean: DataFrame, gateways: DataFrame, year: int = 2019, source: str | None = None) -> DataFrame:
+    """How an outbreak at ``source`` most likely reaches each country by air, and how near each is.
+
+    Without a ``source``, it is the best connected foreign airport of the year. Returns
+    ``iso_country``, the number of its ``airports`` reached, the least ``distance`` to any of them
+    and that ``pathway``. An airport whose code has no entry in ``gateways`` only lies on the way.
+    """
+    pairs = materialize(airport_pairs(clean, year).where("weight > 0"), "airport-pairs")
+    ways = likely_pathways(pairs, source or best_connected(clean, pairs, year))
+    places = gateways.where("iso_country is not null").select("iso_country", F.col("iata_code").alias("airport")).distinct()
+    nearest = F.min(F.struct("distance", "pathway"))
+    return (ways.join(places, "airport").groupBy("iso_country")
+            .agg(F.count(F.lit(1)).alias("airports"), nearest.alias("nearest"))
+            .select("iso_country", "airports", "nearest.distance", "nearest.pathway"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paxflow.operators import forecast, movements, panel, quality, routes
+from paxflow.operators import corrections, forecast, movements, panel, quality, routes
 from paxflow.plans import jobs
 from paxflow.plans.data import FlightData
 from paxflow.session import materialize, new_work_dir
@@ -154,3 +154,9 @@ def departures(spark: SparkSession, data_dir: str, origin: str | None = None,
                day: str = "2024-09-15") -> DataFrame:
     """Up to twenty flights leaving one airport on one day."""
     return movements.departures(FlightData(spark, data_dir).movements, origin, day)
+
+
+def correction_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airport code corrections that the rules still lack."""
+    data = FlightData(spark, data_dir)
+    return corrections.correction_candidates(data.clean, data.gateways)
