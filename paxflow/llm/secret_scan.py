@@ -35,31 +35,52 @@ ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
            r"|(?i:example|sample|placeholder|changeme|dummy|0123456789|abcdefghij)"
            r"|^[^0-9]*$|^[^A-Za-z]*$|^[a-z]+([-_/=+][a-z]+)*[0-9]{0,4}$")
 
-SPANS = "array<struct<start: int, rank: int, end: int>>"
+SPANS = "array<struct<start: int, rank: int, end: int, word: string>>"
+BLOCK = 256               # matches of a text that are handled together
 
 
-def matches(text: Column, pattern: str, rank: int, keep: Column | None = None, size_of: int = 0) -> Column:
-    """Spans of all leftmost matches of a pattern, in code points.
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def in_blocks(items: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` items; an empty one gives one empty block."""
+    return once(items, lambda every: F.transform(
+        F.sequence(F.lit(0), F.floor(F.greatest(F.size(every) - 1, F.lit(0)) / BLOCK).cast("int")),
+        lambda i: F.slice(every, i * BLOCK + 1, BLOCK)))
+
+
+def matches(text: Column, pattern: str, rank: int, size_of: int = 0) -> Column:
+    """Spans of all leftmost matches of a pattern, in code points, with the matched ``word``.
 
     The text is split at the matches, and the lengths of the parts and of the
-    matches are added up. With ``size_of``, that group must have 6 characters.
+    matches are added up. With ``size_of``, that group must have 6 characters. Each
+    step copies the spans so far, so they are collected block by block: the time
+    stays in proportion to the number of matches.
     """
+    none = F.array().cast(SPANS)
     parts = F.transform(F.split(text, pattern), F.char_length)
-    found = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.char_length)
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     sizes = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(size_of)), F.char_length)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
 
     def step(state: Column, x: Column) -> Column:
         begin = state["at"] + x["part"]
-        end = begin + F.coalesce(x["found"], F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"))
+        end = begin + F.coalesce(F.char_length(x["found"]), F.lit(0))
+        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), x["found"].alias("word"))
         good = x["size"] >= 6
         return F.struct(end.alias("at"), F.when(good, F.array_append(state["spans"], span))
                         .otherwise(state["spans"]).alias("spans"))
 
+    def add_block(state: Column, block: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), none.alias("spans"))
+        return once(F.aggregate(block, start, step), lambda new: F.struct(
+            new["at"].alias("at"), F.array_append(state["done"], new["spans"]).alias("done")))
+
     zipped = F.arrays_zip(parts.alias("part"), found.alias("found"), sizes.alias("size"))
-    return F.when(text.rlike(pattern), F.aggregate(zipped, start, step, lambda s: s["spans"])).otherwise(
-        F.array().cast(SPANS))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("done"))
+    return F.when(text.rlike(pattern), F.aggregate(in_blocks(zipped), start, add_block, lambda s: F.flatten(s["done"]))
+                  ).otherwise(none)
 
 
 def highest_entropy(word: Column, window: int) -> Column:
@@ -101,12 +122,19 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     base = F.concat(matches(F.col("text"), ASSIGNED, 0, size_of=2),
                     matches(F.col("text"), "AKIA[A-Z0-9]{16,}", 1),
                     matches(F.col("text"), "[0-9a-f]{24,}", 2))
-    rows = rows.withColumn("base", base)
+    # Blocks of spans with their bounds: a candidate looks into the few that it may touch.
+    near = F.transform(in_blocks(F.array_sort(base)), lambda block: F.struct(
+        F.get(block, 0)["start"].alias("start"), F.array_max(F.transform(block, lambda b: b["end"])).alias("end"),
+        block.alias("spans")))
+    rows = rows.withColumn("near", near)
 
     def secret(limits: tuple[tuple[int, float, float], ...]) -> Callable[[Column], Column]:
         def judge(s: Column) -> Column:
-            word = F.substring(F.col("text"), s["start"] + 1, s["end"] - s["start"])
-            apart = ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
+            def touches(b: Column) -> Column:
+                return (b["start"] < s["end"]) & (s["start"] < b["end"])
+
+            word = s["word"]
+            apart = ~F.exists("near", lambda block: touches(block) & F.exists(block["spans"], touches))
             high = F.lit(False)
             for window, least, least_one_case in reversed(limits):
                 enough = highest_entropy(word, window) >= F.when(word.rlike(ONE_CASE), least_one_case).otherwise(least)
@@ -120,6 +148,6 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         rows = rows.withColumn(kind, matches(F.col("text"), pattern, KINDS.index(kind)))
         added.append(F.filter(kind, secret(limits)))
     names = F.array(*map(F.lit, KINDS))
-    spans = F.transform(F.array_sort(F.concat("base", *added)), lambda s: F.struct(
+    spans = F.transform(F.array_sort(F.concat(F.flatten(F.transform("near", lambda b: b["spans"])), *added)), lambda s: F.struct(
         F.get(names, s["rank"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     return rows.select("doc_id", spans.alias("spans"))
