@@ -258,8 +258,10 @@ def group_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     # Candidates between groups that are no links show where others may hide links.
     crowded = between_groups(pairs, groups).select(F.explode(F.array("group_a", "group_b")).alias("group")).distinct()
-    members = (texts.join(groups, "node", "left").select("node", "text", F.coalesce("component", "node").alias("group"))
-               .join(crowded, "group", "left_semi"))
+    # Their documents are found by id alone, so that no large group moves its texts to one task.
+    ids = (texts.select("node").distinct().join(groups, "node", "left")
+           .select("node", F.coalesce("component", "node").alias("group")).join(crowded, "group", "left_semi"))
+    members = texts.join(materialize(ids, "crowded-documents"), "node")
     hidden = materialize(links_by_rare_shingles(members, percent), "candidates")
     last = materialize(confirm(hidden, texts, percent), "links")
     stars = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
