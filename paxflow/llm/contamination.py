@@ -2,15 +2,20 @@
 
 An item counts as leaked when a document holds at least three quarters of the
 item's distinct five-word shingles. Items are short and documents may be very
-long, so only the items are sketched: with MinHash order, an item of a size
-class keeps its smallest shingle hashes, one more than it may miss. Whatever
-quarter is absent from a document, one kept hash is present, so looking the
-document's shingles up in the sketches finds every leak. Each hit is then
-confirmed on the full shingle sets.
+long, so only the items are sketched, in partitions by size: in MinHash order, an
+item keeps its smallest shingle hashes, one more than items of its partition may
+miss. Whatever quarter is absent from a document, one kept hash is present, so
+looking the sketches of a partition up in the document's shingles finds every leak.
+A document searches only the partitions of items that it is large enough to hold.
+Each hit is then confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from functools import reduce
+
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -18,6 +23,7 @@ from pyspark.sql import functions as F
 
 from paxflow.llm.batches import keyed_texts, map_texts, text_function
 from paxflow.llm.text_arrays import encode, mix, shingle_sets
+from paxflow.session import materialize
 
 BLOCK_BYTES = 32 << 20
 
@@ -30,8 +36,27 @@ def size_class(size: int) -> int:
     return top
 
 
+class SizePartition:
+    """The sketches of the items of one size class, in one sorted table."""
+
+    def __init__(self, top: int, members: list[int], sets: list[np.ndarray], percent: int):
+        keep = top * (100 - percent) // 100 + 1
+        kept = [sets[i][np.argsort(mix(sets[i]))[:keep]] for i in members]
+        values = np.concatenate(kept)
+        owner = np.repeat(np.array(members), [len(k) for k in kept])
+        order = np.argsort(values, kind="stable")
+        self.values, self.owner = values[order], owner[order]
+        # A document with fewer shingles cannot hold enough of any item of the class.
+        self.least = -(-percent * min(len(sets[i]) for i in members) // 100)
+
+
+def held(found: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Whether each value is in the sorted, non-empty ``found``."""
+    return found[np.minimum(np.searchsorted(found, values), len(found) - 1)] == values
+
+
 class ItemIndex:
-    """The sketches and the full shingle sets of a block of items."""
+    """A block of items: full shingle sets, and sketches partitioned by size."""
 
     def __init__(self, items: list[tuple[int, str]], percent: int):
         self.percent = percent
@@ -39,27 +64,24 @@ class ItemIndex:
                                              strict=True) if len(s)]
         self.ids = [i for i, _ in items]
         self.sets = [s for _, s in items]
-        kept = []
-        for found in self.sets:
-            may_miss = size_class(len(found)) * (100 - percent) // 100
-            kept.append(found[np.argsort(mix(found))[:may_miss + 1]])
-        values = np.concatenate([np.empty(0, np.uint64), *kept])
-        owner = np.repeat(np.arange(len(kept)), [len(k) for k in kept])
-        order = np.argsort(values, kind="stable")
-        self.values, self.owner = values[order], owner[order]
+        classes = defaultdict(list)
+        for i, found in enumerate(self.sets):
+            classes[size_class(len(found))].append(i)
+        self.partitions = [SizePartition(top, members, self.sets, percent) for top, members in sorted(classes.items())]
 
     def search(self, found: np.ndarray) -> list[tuple[int, int, int]]:
-        """``(item, shared shingles, item shingles)`` of the items in a document."""
-        if not len(self.values) or not len(found):
-            return []
-        at = np.minimum(np.searchsorted(found, self.values), len(found) - 1)
+        """``(item, shared shingles, item shingles)`` of the items in a document.
+
+        Only the partitions whose items are small enough for the document are searched.
+        """
         out = []
-        for i in np.unique(self.owner[found[at] == self.values]).tolist():
-            item = self.sets[i]
-            at = np.minimum(np.searchsorted(found, item), len(found) - 1)
-            shared = int((found[at] == item).sum())
-            if 100 * shared >= self.percent * len(item):
-                out.append((self.ids[i], shared, len(item)))
+        for part in self.partitions:
+            if len(found) < part.least:
+                continue
+            for i in np.unique(part.owner[held(found, part.values)]).tolist():
+                shared = int(held(found, self.sets[i]).sum())
+                if 100 * shared >= self.percent * len(self.sets[i]):
+                    out.append((self.ids[i], shared, len(self.sets[i])))
         return out
 
 
@@ -71,12 +93,22 @@ def item_blocks(items: DataFrame, block_bytes: int) -> list[DataFrame]:
     return [items.where(part == i) for i in range(n)]
 
 
-def broadcast_blocks(items: DataFrame, block_bytes: int) -> list[Broadcast]:
-    """The ``(item_id, text)`` tuples of each block; a null text is empty."""
+def in_passes(items: DataFrame, block_bytes: int, apply: Callable[[Broadcast], DataFrame]) -> Iterator[DataFrame]:
+    """``apply`` for each block of items, as broadcast ``(item_id, text)`` tuples; a null text is empty.
+
+    If there are several blocks, the result of each is written before the next block is
+    read, so one block at a time is in memory.
+    """
     items = items.select(F.col("item_id").cast("long").alias("item_id"),
                          F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    context = items.sparkSession.sparkContext
-    return [context.broadcast([tuple(r) for r in block.collect()]) for block in item_blocks(items, block_bytes)]
+    blocks = item_blocks(items, block_bytes)
+    for block in blocks:
+        rows = items.sparkSession.sparkContext.broadcast([tuple(r) for r in block.collect()])
+        out = apply(rows)
+        if len(blocks) > 1:
+            out = materialize(out, "leaks")
+            rows.unpersist()
+        yield out
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, percent: int = 75,
@@ -90,9 +122,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, percent: int = 75,
     broadcast in blocks of about ``block_bytes`` of text, each compared with all
     documents, so a larger test set means more passes, not more memory.
     """
-    found = None
-    for rows in broadcast_blocks(items, block_bytes):
-        def make(rows=rows):
+    def search(rows: Broadcast) -> DataFrame:
+        def make():
             index = ItemIndex(rows.value, percent)
 
             def work(doc_ids, texts):
@@ -100,21 +131,24 @@ def find_leaks(docs: DataFrame, items: DataFrame, percent: int = 75,
                         for hit in index.search(found)]
                 return list(zip(*hits, strict=True)) if hits else None
             return work
+        return map_texts(keyed_texts(docs), "doc_id long, item_id long, n_shared long, n_item long", make)
 
-        part = map_texts(keyed_texts(docs), "doc_id long, item_id long, n_shared long, n_item long",
-                         make)
-        found = part if found is None else found.unionByName(part)
-    return found
+    return reduce(DataFrame.unionByName, in_passes(items, block_bytes, search))
 
 
-def drop_leaked(docs: DataFrame, items: DataFrame, percent: int = 75) -> DataFrame:
+def drop_leaked(docs: DataFrame, items: DataFrame, percent: int = 75,
+                block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The documents that contain no test item, with all their columns.
 
     Each row is judged by its own text, so rows without a ``doc_id`` count too.
+    Null and empty texts contain nothing and stay, as does everything if there are no items.
     """
-    for rows in broadcast_blocks(items, BLOCK_BYTES):
-        def make(rows=rows):
+    def without(rows: Broadcast) -> DataFrame:
+        def make():
             index = ItemIndex(rows.value, percent)
             return lambda texts: [(bool(index.search(found)),) for found in shingle_sets(texts)]
-        docs = docs.where(~text_function("leaked boolean", make)(F.col("text"))["leaked"])
+        return docs.where(~text_function("leaked boolean", make)(F.col("text"))["leaked"])
+
+    for kept in in_passes(items, block_bytes, without):
+        docs = kept
     return docs
