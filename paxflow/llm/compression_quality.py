@@ -78,7 +78,8 @@ def fit_model(examples: DataFrame, n_examples: int = EXAMPLES) -> CompressionMod
 
     Takes up to ``n_examples`` texts of each kind, chosen by the hash of their text
     and none above ``EXAMPLE_BYTES``, so the driver program holds a bounded sample.
-    Every second one serves for calibration. Needs some examples of each kind.
+    Every second one serves for calibration. With fewer than two examples of a kind,
+    nothing can be learned, and the model gives every text the even score 0.5.
     """
     kinds = []
     for quality in (1, 0):
@@ -86,7 +87,7 @@ def fit_model(examples: DataFrame, n_examples: int = EXAMPLES) -> CompressionMod
                 .orderBy(F.xxhash64("text"), "text").select("text").limit(n_examples).collect())
         kinds.append([encode(r["text"]) for r in rows])
     if min(map(len, kinds)) < 2:
-        raise ValueError("there are too few good or bad examples")
+        return CompressionModel((b"", b""), [0.0, 0.0, 0.0])
     dictionaries = []
     for texts in kinds:
         parts = [t[at:at + WINDOW] for t in texts[::2] for at in range(0, len(t), WINDOW)]
