@@ -36,27 +36,17 @@ def size_class(size: int) -> int:
     return top
 
 
-class SizePartition:
-    """The sketches of the items of one size class, in one sorted table."""
-
-    def __init__(self, top: int, members: list[int], sets: list[np.ndarray], percent: int):
-        keep = top * (100 - percent) // 100 + 1
-        kept = [sets[i][np.argsort(mix(sets[i]))[:keep]] for i in members]
-        values = np.concatenate(kept)
-        owner = np.repeat(np.array(members), [len(k) for k in kept])
-        order = np.argsort(values, kind="stable")
-        self.values, self.owner = values[order], owner[order]
-        # A document with fewer shingles cannot hold enough of any item of the class.
-        self.least = -(-percent * min(len(sets[i]) for i in members) // 100)
-
-
 def held(found: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Whether each value is in the sorted, non-empty ``found``."""
     return found[np.minimum(np.searchsorted(found, values), len(found) - 1)] == values
 
 
 class ItemIndex:
-    """A block of items: full shingle sets, and sketches partitioned by size."""
+    """A block of items: full shingle sets, and sketches partitioned by size.
+
+    The partitions lie one behind the other, small items first, so the ones that a
+    document can hold items of are a leading part and are looked up together.
+    """
 
     def __init__(self, items: list[tuple[int, str]], percent: int):
         self.percent = percent
@@ -67,21 +57,29 @@ class ItemIndex:
         classes = defaultdict(list)
         for i, found in enumerate(self.sets):
             classes[size_class(len(found))].append(i)
-        self.partitions = [SizePartition(top, members, self.sets, percent) for top, members in sorted(classes.items())]
+        values, owners, least = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], []
+        for top, members in sorted(classes.items()):
+            keep = top * (100 - percent) // 100 + 1
+            kept = [self.sets[i][np.argsort(mix(self.sets[i]))[:keep]] for i in members]
+            owner = np.repeat(members, [len(k) for k in kept])
+            order = np.argsort(np.concatenate(kept), kind="stable")
+            values.append(np.concatenate(kept)[order])
+            owners.append(owner[order])
+            least.append(-(-percent * min(len(self.sets[i]) for i in members) // 100))
+        self.values, self.owner = np.concatenate(values), np.concatenate(owners)
+        self.ends = np.cumsum([len(v) for v in values])
+        self.least = np.array(least, np.int64)  # shingles that a document needs for any item of a partition
 
     def search(self, found: np.ndarray) -> list[tuple[int, int, int]]:
-        """``(item, shared shingles, item shingles)`` of the items in a document.
-
-        Only the partitions whose items are small enough for the document are searched.
-        """
+        """``(item, shared shingles, item shingles)`` of the items in a document."""
+        end = self.ends[np.searchsorted(self.least, len(found), "right")]
+        if not end:
+            return []
         out = []
-        for part in self.partitions:
-            if len(found) < part.least:
-                continue
-            for i in np.unique(part.owner[held(found, part.values)]).tolist():
-                shared = int(held(found, self.sets[i]).sum())
-                if 100 * shared >= self.percent * len(self.sets[i]):
-                    out.append((self.ids[i], shared, len(self.sets[i])))
+        for i in np.unique(self.owner[:end][held(found, self.values[:end])]).tolist():
+            shared = int(held(found, self.sets[i]).sum())
+            if 100 * shared >= self.percent * len(self.sets[i]):
+                out.append((self.ids[i], shared, len(self.sets[i])))
         return out
 
 
