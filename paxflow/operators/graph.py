@@ -58,6 +58,7 @@ def pagerank(pairs: DataFrame, damping: float = 0.85, rel_tol: float = 1e-7,
     is below ``rel_tol`` of the smallest possible rank ``(1 - d) / N``.
     Returns ``(airport, rank, position)``; ranks add to 1.
     """
+    pairs = materialize(pairs, "airport-pairs")
     edges = directed(pairs)
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("w_out"))
     trans = materialize(edges.join(out_w, "src").select(
@@ -152,6 +153,7 @@ def label_communities(pairs: DataFrame) -> DataFrame:
     Returns ``(airport, community, size, internal_share)`` where ``internal_share`` is
     the part of the airport's traffic that stays inside its community.
     """
+    pairs = materialize(pairs, "airport-pairs")
     edges = materialize(directed(pairs), "community-edges")
     labels = materialize(nodes_of(pairs).select("airport", F.col("airport").alias("label")), "community-labels")
     turn = 0

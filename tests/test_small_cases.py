@@ -196,3 +196,12 @@ def test_lagging_pairs(spark, data_root):
     assert found.where("data_dte < '2020-01-01'").count() == 0
     per_pair = found.groupBy("usg_apt", "fg_apt").agg(F.count_distinct("lagging").alias("n"))
     assert per_pair.where("n > 1").count() == 0
+
+
+@pytest.mark.parametrize("network", [graph.label_communities, graph.pagerank])
+def test_networks_derive_their_pairs_once(spark, network):
+    seen = spark.sparkContext.accumulator(0)
+    rows = spark.sparkContext.parallelize([("A", "B", 5), ("B", "C", 3), ("D", "E", 2)], 1)
+    pairs = rows.map(lambda row: (seen.add(1), row)[1]).toDF("a string, b string, weight long")
+    assert network(pairs).count() == 5
+    assert seen.value == 3
