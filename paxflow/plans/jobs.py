@@ -17,7 +17,7 @@ from paxflow.plans.data import FlightData
 from paxflow.schemas import RAW_ROUTE_MONTHS
 from paxflow.session import new_work_dir
 from paxflow.sources.readers import read_flight_extracts, read_route_months, table_path
-from paxflow.sources.sinks import write_table
+from paxflow.sources.sinks import unsorted_writes, write_table
 from paxflow.streaming.runner import merge_partitions, read_merged
 
 DEFAULT_YEARS = tuple(range(1990, 2025))
@@ -97,7 +97,8 @@ def route_by_validity(raw: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     Returns the passing rows and the failing rows, those with their reasons.
     """
     checked = quality.validate(raw)
-    checked.withColumn("passed", F.size("reasons") == 0).write.partitionBy("passed").parquet(path)
+    with unsorted_writes(raw.sparkSession):
+        checked.withColumn("passed", F.size("reasons") == 0).write.partitionBy("passed").parquet(path)
     written = raw.sparkSession.read.schema(checked.schema.add("passed", "boolean")).parquet(path)
     return (written.where("passed").select(*raw.columns),
             written.where("not passed").select(*raw.columns, "reasons"))

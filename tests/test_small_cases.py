@@ -16,6 +16,7 @@ from paxflow.operators import forecast, graph, movements, panel
 from paxflow.plans import jobs, model_queries, quality_queries, traffic_queries
 from paxflow.plans.data import FlightData
 from paxflow.sources.readers import read_dimension_csv
+from paxflow.sources.sinks import unsorted_writes
 from paxflow.streaming import runner
 
 
@@ -205,3 +206,11 @@ def test_networks_derive_their_pairs_once(spark, network):
     pairs = rows.map(lambda row: (seen.add(1), row)[1]).toDF("a string, b string, weight long")
     assert network(pairs).count() == 5
     assert seen.value == 3
+
+
+def test_partitions_are_written_without_sorting_for_a_while(spark):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    with unsorted_writes(spark):
+        assert int(spark.conf.get(key)) > 35
+    assert spark.conf.get(key) == before
