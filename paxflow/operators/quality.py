@@ -66,7 +66,9 @@ def passing_rows(raw: DataFrame) -> DataFrame:
 def duplicate_extract_rows(raw: DataFrame) -> DataFrame:
     """Exact repeated records per year text; nulls compare equal."""
     cols = RAW_TEXT_COLUMNS + ["loaded_at"]
-    distinct = raw.groupBy(*cols).count()
+    # Rows meet before they are counted: a task that counts a whole split of the table first
+    # holds nearly all its rows, since few of them repeat.
+    distinct = raw.repartition(*cols).groupBy(*cols).count()
     out = distinct.groupBy("year").agg(F.sum("count").alias("rows"),
                                        F.count(F.lit(1)).alias("distinct_rows"))
     return out.withColumn("repeated", F.col("rows") - F.col("distinct_rows"))

@@ -214,3 +214,9 @@ def test_partitions_are_written_without_sorting_for_a_while(spark):
     with unsorted_writes(spark):
         assert int(spark.conf.get(key)) > 35
     assert spark.conf.get(key) == before
+
+
+def test_duplicates_are_counted_where_equal_rows_meet(spark, data_root, capsys):
+    quality_queries.duplicate_extract_rows(spark, f"{data_root}/odd").explain()
+    steps = capsys.readouterr().out.split("== Physical Plan ==")[1]
+    assert steps.rindex("Exchange") > steps.rindex("HashAggregate")   # the lowest step comes first
