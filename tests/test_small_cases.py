@@ -12,9 +12,10 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from paxflow.operators import forecast, graph, movements, panel
+from paxflow.operators import forecast, graph, movements, panel, quality
 from paxflow.plans import jobs, model_queries, quality_queries, traffic_queries
 from paxflow.plans.data import FlightData
+from paxflow.schemas import RAW_TEXT_COLUMNS
 from paxflow.sources.readers import read_dimension_csv
 from paxflow.sources.sinks import unsorted_writes
 from paxflow.streaming import runner
@@ -216,7 +217,9 @@ def test_partitions_are_written_without_sorting_for_a_while(spark):
     assert spark.conf.get(key) == before
 
 
-def test_duplicates_are_counted_where_equal_rows_meet(spark, data_root, capsys):
-    quality_queries.duplicate_extract_rows(spark, f"{data_root}/odd").explain()
+def test_duplicates_are_counted_where_equal_rows_meet(spark, capsys):
+    text = F.col("id").cast("string")
+    raw = spark.range(3).select(*[text.alias(c) for c in RAW_TEXT_COLUMNS], F.timestamp_seconds("id").alias("loaded_at"))
+    quality.duplicate_extract_rows(raw).explain()
     steps = capsys.readouterr().out.split("== Physical Plan ==")[1]
     assert steps.rindex("Exchange") > steps.rindex("HashAggregate")   # the lowest step comes first
