@@ -17,7 +17,7 @@ from paxflow.plans.data import FlightData
 from paxflow.schemas import RAW_ROUTE_MONTHS
 from paxflow.session import new_work_dir
 from paxflow.sources.readers import read_flight_extracts, read_route_months, table_path
-from paxflow.sources.sinks import unsorted_writes, write_table
+from paxflow.sources.sinks import deal_out, unsorted_writes, write_table
 from paxflow.streaming.runner import merge_partitions, read_merged
 
 DEFAULT_YEARS = tuple(range(1990, 2025))
@@ -32,8 +32,11 @@ def preview_rows(df: DataFrame, n: int = 5) -> DataFrame:
 
 def write_enriched(data: FlightData, output_path: str) -> DataFrame:
     """Build the enriched table, write it partitioned by year (replacing any
-    earlier output), print a five-row preview and return the written table."""
-    write_table(data.enriched, output_path, ("year",))
+    earlier output), print a five-row preview and return the written table.
+
+    The facts meet by year before the joins make them several times as wide.
+    """
+    write_table(data.enriched_from(deal_out(data.clean), data.panel), output_path, dealt=True)
     written = data.spark.read.parquet(output_path)
     preview_rows(written).show(truncate=False)
     return written

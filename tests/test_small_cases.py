@@ -17,7 +17,7 @@ from paxflow.plans import jobs, model_queries, quality_queries, traffic_queries
 from paxflow.plans.data import FlightData
 from paxflow.schemas import RAW_TEXT_COLUMNS
 from paxflow.sources.readers import read_dimension_csv
-from paxflow.sources.sinks import unsorted_writes
+from paxflow.sources.sinks import unsorted_writes, write_table
 from paxflow.streaming import runner
 
 
@@ -217,6 +217,17 @@ def test_partitions_are_written_without_sorting_for_a_while(spark):
     assert spark.conf.get(key) == before
 
 
+def test_facts_meet_by_year_before_the_joins(spark, data_root, tmp_path, monkeypatch):
+    written = []
+
+    def write(df, *args, **kwargs):
+        written.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write_table(df, *args, **kwargs)
+    monkeypatch.setattr(jobs, "write_table", write)
+    jobs.write_enriched(FlightData(spark, f"{data_root}/sf0.001"), str(tmp_path / "enriched"))
+    assert written[0].index("Join") < written[0].index("RebalancePartitions")
+
+
 def test_duplicates_are_counted_where_equal_rows_meet(spark, capsys):
     text = F.col("id").cast("string")
     raw = spark.range(3).select(*[text.alias(c) for c in RAW_TEXT_COLUMNS], F.timestamp_seconds("id").alias("loaded_at"))
