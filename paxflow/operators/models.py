@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from paxflow.functions import passengers_sum
 from paxflow.operators.traffic import non_null
+from paxflow.session import materialize
 
 
 def country_years(df: DataFrame, indicator: str = "fg_gdp") -> DataFrame:
@@ -142,33 +143,44 @@ def demand_pipeline(seed: int, num_trees: int = 40, max_depth: int = 10) -> Pipe
         StringIndexer(inputCols=CATEGORICAL, outputCols=indexed, handleInvalid="keep",
                       stringOrderType="alphabetAsc"),
         VectorAssembler(inputCols=cols, outputCol="features"),
-        RandomForestRegressor(featuresCol="features", labelCol="label", seed=seed,
+        RandomForestRegressor(featuresCol="features", labelCol="label", weightCol="weight", seed=seed,
                               numTrees=num_trees, maxDepth=max_depth, maxBins=64),
     ])
 
 
+def distinct_features(rows: DataFrame) -> DataFrame:
+    """One row per distinct feature values: the mean label, and the number of ``rows`` as ``weight``.
+
+    Features describe countries and months, not single routes, so there are far fewer of these
+    than route-months. A split is judged by how it separates means, so trees find the
+    same splits in weighted means as in the rows behind them.
+    """
+    n = F.count(F.lit(1))
+    return rows.groupBy(*DEMAND_FEATURES).agg((F.sum("actual") / n).alias("label"), n.cast("double").alias("weight"))
+
+
 def train_demand_model(features: DataFrame, seed: int = 42, train_until: int = 2017,
                        test_years: Sequence[int] = (2018, 2019)) -> DemandModel:
     """Fit on route-months up to ``train_until`` and score ``test_years``.
 
-    Rows are hash-partitioned and sorted by key before fitting, so the forest's
+    The forest is fitted to weighted means (see :func:`distinct_features`), and its bootstrap draws these.
+    They are hash-partitioned and sorted before fitting, so the forest's
     per-partition sampling sees the same rows in the same order on every run
     and one seed always gives one model.
     """
     data = _prepared(features)
-    keys = ["usg_apt", "fg_apt", "data_dte"]
     n = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    train = (data.where(F.col("year") <= train_until)
-             .repartition(n, *keys).sortWithinPartitions(*keys))
+    means = materialize(distinct_features(data.where(F.col("year") <= train_until)), "demand-means")
+    train = means.repartition(n, *DEMAND_FEATURES).sortWithinPartitions(*DEMAND_FEATURES)
     test = data.where(F.col("year").isin(list(test_years)))
     model = demand_pipeline(seed).fit(train)
-    scored = model.transform(test).withColumn(
-        "predicted", F.greatest(F.col("prediction"), F.lit(0.0)))
+    scored = materialize(model.transform(test).select(
+        "usg_apt", "fg_apt", "data_dte", "actual", "label", F.greatest("prediction", F.lit(0.0)).alias("predicted")), "demand-scores")
     rmse = RegressionEvaluator(labelCol="label", predictionCol="predicted",
                                metricName="rmse").evaluate(scored)
     r2 = RegressionEvaluator(labelCol="label", predictionCol="predicted",
                              metricName="r2").evaluate(scored)
-    mean = train.select(F.avg("label")).scalar()
+    mean = means.select(F.sum(F.col("label") * F.col("weight")) / F.sum("weight")).scalar()
     baseline = scored.select(F.sqrt(F.avg(F.pow(F.col("label") - mean, 2)))).first()[0]
     predictions = scored.select("usg_apt", "fg_apt", "data_dte", "actual", "predicted")
     return DemandModel(model, predictions, rmse, r2, baseline)

@@ -1,8 +1,8 @@
 """Named model and network queries.
 
 Each function takes ``(spark, data_dir)`` and returns a DataFrame over the
-route tables in ``data_dir``. Model training runs when the function is called;
-scoring and the network results stay lazy.
+route tables in ``data_dir``. Model training and scoring run when the function is
+called; the network results stay lazy.
 """
 
 from __future__ import annotations

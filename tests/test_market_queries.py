@@ -73,6 +73,13 @@ def test_demand_model_beats_the_mean_and_repeats_itself(spark, data_root):
     assert sum(i for _, i in importances) == pytest.approx(1) and min(i for _, i in importances) >= 0
 
 
+def test_the_forest_is_fitted_to_one_row_per_distinct_features(spark):
+    features = {f: "EU" if f in models.CATEGORICAL else 1.0 for f in models.DEMAND_FEATURES}
+    rows = spark.createDataFrame([{"actual": n, **features, "month": m} for n, m in ((1, 1), (4, 1), (7, 2))])
+    found = models.distinct_features(rows).select("month", "label", "weight").collect()
+    assert sorted(map(tuple, found)) == [(1.0, 2.5, 2.0), (2.0, 7.0, 1.0)]
+
+
 def test_approximate_quantiles_are_near_the_exact_ones(spark, data_root):
     found = quality_queries.approx_route_size_quantiles(spark, f"{data_root}/sf0.001")
     exact = (FlightData(spark, f"{data_root}/sf0.001").with_airports(("continent",)).where("total is not null")
