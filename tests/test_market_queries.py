@@ -80,6 +80,14 @@ def test_the_forest_is_fitted_to_one_row_per_distinct_features(spark):
     assert sorted(map(tuple, found)) == [(1.0, 2.5, 2.0), (2.0, 7.0, 1.0)]
 
 
+def test_importances_stay_when_all_rows_are_repeated(spark, data_root):
+    data = FlightData(spark, f"{data_root}/sf0.001")
+    features = materialize(models.route_month_features(data.enriched_from(data.clean.where("data_dte < '2020-01-01'"))))
+    once, thrice = (dict(models.feature_importance(models.train_demand_model(df, seed=7).model))
+                    for df in (features, features.union(features).union(features)))
+    assert thrice == pytest.approx(once, abs=1e-6)
+
+
 def test_approximate_quantiles_are_near_the_exact_ones(spark, data_root):
     found = quality_queries.approx_route_size_quantiles(spark, f"{data_root}/sf0.001")
     exact = (FlightData(spark, f"{data_root}/sf0.001").with_airports(("continent",)).where("total is not null")
