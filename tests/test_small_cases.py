@@ -66,6 +66,20 @@ def test_a_stopped_merge_loses_nothing(spark, tmp_path, monkeypatch, stop):
     assert sorted(map(tuple, found.collect())) == [("a", 11, 2019), ("b", 2, 2020), ("c", 5, 2019)]
 
 
+def test_a_first_merge_computes_its_rows_once(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def year(n):
+        seen.add(1)
+        return 2019 + n % 2
+    rows = spark.range(4).select("id", F.udf(year, "int")("id").alias("year"))
+    rows = spark.createDataFrame(rows.rdd, "id long, year int")
+    path = str(tmp_path / "table")
+    assert runner.merge_partitions(rows, path, 0, "year", lambda old, new: new) == ["2019", "2020"]
+    assert seen.value == 4
+    assert runner.read_merged(spark, path, rows.schema, "year").count() == 4
+
+
 def test_validation_writes_both_tables(spark, data_root, tmp_path):
     raw = FlightData(spark, f"{data_root}/odd").raw
     passed, bad = jobs.route_by_validity(raw, f"{tmp_path}/checked")
