@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paxflow.operators import current
+from paxflow.operators.traffic import non_null
 from paxflow.plans.data import FlightData
 from paxflow.schemas import CLEAN_TYPES, ENRICHED_COLUMNS, columns
 from paxflow.session import new_work_dir
@@ -64,12 +65,12 @@ def prepare(data: FlightData, landed: DataFrame, state_path: str) -> Refresh | N
     if newest is None:
         return None
     rows_path, scope_path = f"{state_path}/current", f"{state_path}/scope"
-    latest = current.latest_versions(data.clean_from(new.where(F.col("loaded_at") <= F.lit(newest))))
+    rows = non_null(data.clean_from(new.where(F.col("loaded_at") <= F.lit(newest))), current.ROUTE_MONTH_KEY)
     # A number of its own for every attempt: a repeated one may find more rows than the one that stopped.
-    years = merge_partitions(latest, rows_path, committed(spark, rows_path)[0] + 1, "year", current.merge_current)
+    years = merge_partitions(rows, rows_path, committed(spark, rows_path)[0] + 1, "year", current.merge_current)
     if years:
         codes = codes_in_use(read_merged(spark, rows_path, CLEAN, "year", years))
-        merge_partitions(codes, scope_path, committed(spark, scope_path)[0] + 1, "year", lambda old, new: new)
+        merge_partitions(codes, scope_path, committed(spark, scope_path)[0] + 1, "year")
     scope = read_merged(spark, scope_path, SCOPE, "year")
     built = data.panel_for(spark.createDataFrame([], SCOPE) if scope is None else scope)
     name = f"panel-{uuid.uuid4().hex[:12]}"
@@ -115,7 +116,8 @@ def refresh_years(data: FlightData, landed: DataFrame, target_path: str, state_p
     years = sorted({*found.touched, *found.changed})
     rows = read_merged(data.spark, f"{state_path}/current", CLEAN, "year", years)
     if rows is not None:
-        replace_partitions(data.enriched_from(rows, found.panel), target_path, ("year",))
+        # The current rows are stored by year, so they need not meet again.
+        replace_partitions(data.enriched_from(rows, found.panel), target_path, dealt=True)
     commit(data.spark, state_path, found)
     return {"mark": found.newest, "years": years}
 

@@ -21,7 +21,7 @@ from paxflow.plans.data import FlightData
 from paxflow.schemas import RAW_ROUTE_MONTHS
 from paxflow.session import materialize
 from paxflow.streaming import movement_streams, route_streams
-from paxflow.streaming.runner import StreamPaths
+from paxflow.streaming.runner import StreamPaths, merge_partitions
 from paxflow.streaming.versions import TableVersions
 
 
@@ -179,6 +179,18 @@ def test_panel_follows_countries_and_years_in_use(spark, odd_dir, tmp_path, monk
         before = now
 
 
+def test_landed_rows_are_reduced_once_while_merging(spark, odd_dir, tmp_path, monkeypatch):
+    plans = []
+
+    def merge(updates, *args):
+        plans.append(updates._jdf.queryExecution().optimizedPlan().toString())
+        return merge_partitions(updates, *args)
+    monkeypatch.setattr(refresh, "merge_partitions", merge)
+    data = FlightData(spark, odd_dir)
+    refresh.refresh_panel(data, data.raw.limit(50), str(tmp_path / "state"))
+    assert plans and "max(struct(" not in plans[0]
+
+
 def test_a_country_leaves_with_its_last_row(spark, odd_dir, tmp_path):
     data = FlightData(spark, odd_dir)
     some = data.raw.where("fg_apt is not null and usg_apt_id is not null and airlineid is not null and month = '7'")
