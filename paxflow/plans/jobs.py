@@ -82,7 +82,8 @@ def ingest(spark: SparkSession, batch_paths: Sequence[str], output_path: str,
     kept = rows.where(F.col("year").isin(wanted))
     if kept.isEmpty():
         return None
-    write_table(kept, output_path, ("year",))
+    # A file with an array is read by one task and holds few years, so its rows are together.
+    write_table(kept, output_path, dealt=file_format == "json_array")
     landed = read_route_months(spark, output_path).select(*RAW_ROUTE_MONTHS.names)
     per_year = landed.groupBy("year").count()
     requested = spark.createDataFrame([(y,) for y in wanted], "year string")
