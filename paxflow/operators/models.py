@@ -22,7 +22,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paxflow.functions import passengers_sum
+from paxflow.functions import month_start
 from paxflow.operators.traffic import non_null
 from paxflow.session import materialize
 
@@ -109,12 +109,38 @@ CATEGORICAL = ["fg_continent", "usg_continent"]
 MISSING = -1.0e15
 
 
+MONTHS = [f"passengers_{m}" for m in range(1, 13)]
+
+
+def _by_month(df: DataFrame) -> DataFrame:
+    """``df`` with a column per month: the row's passengers (0 if not told) in its own month, else null."""
+    return df.withColumns({c: F.when(F.col("month") == m, F.coalesce("total", F.lit(0))) for m, c in enumerate(MONTHS, 1)})
+
+
+def route_years(clean: DataFrame) -> DataFrame:
+    """One row per (usg_apt, fg_apt, year), null codes included, with the passengers of each reported month.
+
+    All that is joined to a fact depends on these three columns, so these rows can be enriched
+    in place of the facts, and are far fewer.
+    """
+    return _by_month(clean).groupBy("usg_apt", "fg_apt", "year").agg(*[F.sum(c).alias(c) for c in MONTHS])
+
+
 def route_month_features(enriched: DataFrame) -> DataFrame:
     """One row per (usg_apt, fg_apt, data_dte): passengers and the features,
-    each the group's largest non-null value."""
-    keys = ["usg_apt", "fg_apt", "data_dte"]
-    return non_null(enriched, keys).groupBy(*keys).agg(
-        passengers_sum().alias("actual"), *[F.max(f).alias(f) for f in DEMAND_FEATURES])
+    each the group's largest non-null value.
+
+    ``enriched`` has enriched facts, or enriched :func:`route_years`. The months of a
+    year share their features, so these are compared once a year.
+    """
+    rows = enriched if MONTHS[0] in enriched.columns else _by_month(enriched)
+    keys = ["usg_apt", "fg_apt", "year"]
+    yearly = non_null(rows, keys).groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in MONTHS], *[F.max(f).alias(f) for f in DEMAND_FEATURES if f not in ("month", "year")])
+    months = yearly.select("*", F.posexplode(F.array(*MONTHS)).alias("n", "actual")).withColumn("month", F.col("n") + 1)
+    return (months.withColumn("data_dte", month_start(F.col("year"), F.col("month")))
+            .where("actual is not null and data_dte is not null")
+            .select("usg_apt", "fg_apt", "data_dte", "actual", *DEMAND_FEATURES))
 
 
 @dataclass
@@ -171,7 +197,9 @@ def train_demand_model(features: DataFrame, seed: int = 42, train_until: int = 2
     data = _prepared(features)
     n = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     means = materialize(distinct_features(data.where(F.col("year") <= train_until)), "demand-means")
-    train = means.repartition(n, *DEMAND_FEATURES).sortWithinPartitions(*DEMAND_FEATURES)
+    # Weights count from the smallest, so rows that all come k times give the same numbers, and no tie falls otherwise.
+    weighted = means.withColumn("weight", F.col("weight") / means.select(F.min("weight")).scalar())
+    train = weighted.repartition(n, *DEMAND_FEATURES).sortWithinPartitions(*DEMAND_FEATURES)
     test = data.where(F.col("year").isin(list(test_years)))
     model = demand_pipeline(seed).fit(train)
     scored = materialize(model.transform(test).select(

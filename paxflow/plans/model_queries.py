@@ -36,13 +36,15 @@ def _fit_demand_model(spark: SparkSession, data_dir: str, cutoff: str, seed: int
                       model_path: str | None):
     """Fit the demand model of one folder, cutoff and seed.
 
-    The feature table is written once to the shared folder: the forest makes
+    The facts are added up by route and year before they are enriched. The feature
+    table is written once to the shared folder: the forest makes
     many passes over the training rows and scoring reads the held-out rows
     several times, and each would otherwise rebuild the enriched rows.
     """
     data = FlightData(spark, data_dir)
     before = data.clean.where(F.col("data_dte") < F.to_date(F.lit(cutoff)))
-    features = materialize(models.route_month_features(data.enriched_from(before)),
+    routes = materialize(models.route_years(before), "route-years")
+    features = materialize(models.route_month_features(data.enriched_from(routes)),
                            "demand-features")
     fitted = models.train_demand_model(features, seed=seed)
     path = model_path or new_work_dir(spark, "demand-model")

@@ -13,7 +13,7 @@ from paxflow.operators.season_groups import season_groups
 from pyspark.sql import functions as F
 
 from paxflow.operators import models
-from paxflow.plans import market_queries, quality_queries, traffic_queries
+from paxflow.plans import market_queries, model_queries, quality_queries, traffic_queries
 from paxflow.plans.data import FlightData
 from paxflow.session import materialize
 
@@ -80,6 +80,33 @@ def test_the_forest_is_fitted_to_one_row_per_distinct_features(spark):
     assert sorted(map(tuple, found)) == [(1.0, 2.5, 2.0), (2.0, 7.0, 1.0)]
 
 
+def test_features_of_route_years_are_those_of_the_facts(spark, data_root):
+    data = FlightData(spark, f"{data_root}/odd")
+    before = data.clean.where("data_dte < '2020-01-01'")
+    facts = data.enriched_from(before)
+    keys = ["usg_apt", "fg_apt", "data_dte"]
+    want = facts.dropna(subset=keys).groupBy(*keys).agg(
+        F.coalesce(F.sum("total"), F.lit(0)).alias("actual"), *[F.max(f).alias(f) for f in models.DEMAND_FEATURES])
+    want = materialize(want)
+    for rows in (facts, data.enriched_from(models.route_years(before))):
+        found = materialize(models.route_month_features(rows))
+        assert found.columns == want.columns and found.count() == want.count() > 0
+        assert found.exceptAll(want).count() == 0
+
+
+def test_the_demand_model_enriches_a_route_once_a_year(spark, data_root, monkeypatch):
+    enrich, repeated = FlightData.enriched_from, []
+
+    def noted(self, rows, *args):
+        repeated.append(rows.groupBy("usg_apt", "fg_apt", "year").count().where("count > 1").count())
+        return enrich(self, rows, *args)
+    monkeypatch.setattr(FlightData, "enriched_from", noted)
+    monkeypatch.setattr(models, "train_demand_model", lambda features, seed: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        model_queries.feature_importance(spark, f"{data_root}/sf0.001")
+    assert repeated == [0]
+
+
 def test_importances_stay_when_all_rows_are_repeated(spark, data_root):
     data = FlightData(spark, f"{data_root}/sf0.001")
     features = materialize(models.route_month_features(data.enriched_from(data.clean.where("data_dte < '2020-01-01'"))))
