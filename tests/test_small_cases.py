@@ -12,10 +12,11 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from paxflow.operators import forecast, graph, movements, panel, quality
+from paxflow.operators import current, forecast, graph, movements, panel, quality
 from paxflow.plans import jobs, model_queries, quality_queries, traffic_queries
 from paxflow.plans.data import FlightData
 from paxflow.schemas import RAW_TEXT_COLUMNS
+from paxflow.sources import sinks
 from paxflow.sources.readers import read_dimension_csv
 from paxflow.sources.sinks import unsorted_writes, write_table
 from paxflow.streaming import runner
@@ -96,6 +97,32 @@ def test_merging_landed_rows_in_batches_or_twice(spark, data_root, tmp_path):
     assert once.count() == parts.count() and once.exceptAll(parts).count() == 0
 
 
+def test_a_merge_compares_only_rows_reported_again(spark, data_root, tmp_path):
+    clean = FlightData(spark, f"{data_root}/odd").clean
+    clean.where("total % 2 = 0").write.parquet(f"{tmp_path}/first")
+    stored = current.latest_versions(spark.read.parquet(f"{tmp_path}/first"))
+    stored.write.parquet(f"{tmp_path}/stored")
+    stored, late = spark.read.parquet(f"{tmp_path}/stored"), clean.where("month = 7")
+    merged = current.merge_current(stored, late)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+    want = current.latest_versions(stored.unionByName(late))
+    assert merged.count() == want.count() > stored.count() and merged.exceptAll(want).count() == 0
+
+
+def test_tables_are_written_by_code_that_java_compiles(spark, tmp_path, monkeypatch):
+    held, setting = {}, sinks.setting
+
+    def noted(session, key, value):
+        held[key] = value
+        return setting(session, key, value)
+    monkeypatch.setattr(sinks, "setting", noted)
+    before = spark.conf.get("spark.sql.codegen.hugeMethodLimit")
+    write_table(spark.range(3).withColumn("year", F.lit(2019)), f"{tmp_path}/table")
+    assert held["spark.sql.codegen.hugeMethodLimit"] == "8000"
+    assert spark.conf.get("spark.sql.codegen.hugeMethodLimit") == before
+
+
 def test_json_arrays_and_a_cut_off_file(spark, tmp_path):
     records = [{"year": "2019", "usg_apt": " JFK", "total": "1"}, {"year": "2020", "fg_apt": "Ö\"", "total": ""}]
     text = json.dumps(records, indent=2, ensure_ascii=False)
